@@ -48,10 +48,10 @@ def fisher_from_sums(sums: DataFrame, n: str = "n", sx: str = "sx", sy: str = "s
     X, Y, Z = F.col(sx), F.col(sy), F.col(sz)
     r = F.sqrt(X * X + Y * Y + Z * Z)
     has_mean = r >= F.lit(NULL_MEAN_TOL) * N
-    scatter = (N > 1) & ((N - r) >= F.lit(NO_SCATTER_TOL) * N) & has_mean
-    k = F.when(scatter, (N - 1.0) / (N - r))
-    arg = F.lit(1.0) - ((N - r) / r) * (F.pow(F.lit(20.0), F.lit(1.0) / (N - 1.0)) - 1.0)
-    a95 = F.when(scatter & (arg >= -1.0) & (arg <= 1.0), F.degrees(F.acos(arg)))
+    scatter = (N > 1) & ((N - r) >= F.lit(NO_SCATTER_TOL) * N)
+    k = F.when(scatter, F.try_divide(N - 1.0, N - r))
+    arg = F.lit(1.0) - F.try_divide(N - r, r) * (F.pow(F.lit(20.0), F.try_divide(F.lit(1.0), N - 1.0)) - 1.0)
+    a95 = F.when(scatter & (r > 0) & (arg >= -1.0) & (arg <= 1.0), F.degrees(F.acos(arg)))
     return F.struct(
         F.col(n).cast("bigint").alias("n"),
         F.when(has_mean, geo.vector_lon(X, Y)).alias("mean_lon"),
@@ -122,3 +122,31 @@ def a95_circle(means: DataFrame, steps: int = 360) -> DataFrame:
                    F.explode(F.sequence(F.lit(0), F.lit(steps))).alias("bearing"))
     lat, lon = geo.destination("mean_lat", "mean_lon", "a95", F.col("bearing").cast("double"))
     return pts.select("sheet", F.col("bearing").cast("int"), lon.alias("lon"), lat.alias("lat"))
+
+
+def sheet_statistics(sites: DataFrame) -> DataFrame:
+    """Per sheet in one hash aggregate: Fisher mean of VGPs, polarity counts, PSV status, summary.
+
+    Sheets appear when they have a numeric inclination or a VGP pair. The VGP
+    sums and the direction counts are conditional aggregates over the same
+    canonical rows, so the table is read once and the mean computed once.
+    """
+    has_vgp = (F.col("vgp_lat").isNotNull() & F.col("vgp_lon").isNotNull()
+               & ~F.isnan("vgp_lat") & ~F.isnan("vgp_lon"))
+    has_dir = F.col("dir_dec").isNotNull() & F.col("dir_inc").isNotNull()
+    x, y, z = geo.unit_vector("vgp_lat", "vgp_lon")
+    g = sites.groupBy("sheet").agg(
+        F.count_if(has_vgp).alias("_n"),
+        F.sum(F.when(has_vgp, x)).alias("sx"), F.sum(F.when(has_vgp, y)).alias("sy"),
+        F.sum(F.when(has_vgp, z)).alias("sz"),
+        F.count_if(has_dir & (F.col("dir_inc") >= 0)).alias("n_down"),
+        F.count_if(has_dir & (F.col("dir_inc") < 0)).alias("n_up"),
+        F.count_if(F.col("dir_inc").isNotNull()).alias("_n_inc"))
+    g = g.filter((F.col("_n_inc") > 0) | (F.col("_n") > 0))
+    f = g.select("sheet", "n_down", "n_up", "_n",
+                 fisher_from_sums(g, "_n", "sx", "sy", "sz").alias("f"))
+    some = F.col("_n") > 0
+    cols = {c: F.when(some, F.col(f"f.{c}")).alias(c) for c in FISHER_COLUMNS}
+    s = f.select("sheet", *cols.values(), "n_down", "n_up")
+    return s.select("sheet", *FISHER_COLUMNS, "n_down", "n_up", psv_status().alias("psv_status"),
+                    mean_summary().alias("summary"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polestat.functions import fmt, geo
@@ -121,20 +121,14 @@ def plottable_poles(poles: DataFrame, table: DataFrame | None = None) -> DataFra
                     F.coalesce(F.col("raw_rating").isin("A", "B"), F.lit(False)).alias("ab")))
 
 
-def series_by_rating(poles: DataFrame) -> DataFrame:
-    """Plot series per rating, ranked by age descending inside each series.
-
-    The rank is a window per series; series are few and each is a plot, so the
-    window partitions are bounded by what one chart shows.
-    """
+def series_rows(poles: DataFrame) -> DataFrame:
+    """Plottable poles as plot-series rows (no rank): series is the trimmed rating, else 'unrated'."""
     t = paleolatitude_table(poles).filter(F.col("age_ma").isNotNull() & F.col("paleolatitude").isNotNull())
-    raw = F.trim(poles.rating)
     series_src = poles.select("master_row", F.when(F.col("rating").isNull() | (F.trim("rating") == ""),
-                                                   F.lit("unrated")).otherwise(raw).alias("series"))
+                                                   F.lit("unrated")).otherwise(F.trim("rating")).alias("series"))
     t = t.join(series_src, "master_row")
-    w = Window.partitionBy("series").orderBy(F.desc("age_ma"), F.asc("master_row"))
     return t.select(
-        "series", F.row_number().over(w).cast("bigint").alias("pos"), "master_row",
+        "series", "master_row",
         F.col("age_ma").alias("x"), F.col("paleolatitude").alias("y"),
         F.col("age_err_minus").alias("x_err_minus"), F.col("age_err_plus").alias("x_err_plus"),
         F.col("a95").alias("y_err"), F.col("series").isin("A", "B").alias("ab_only"))

@@ -30,7 +30,7 @@ FIGURE_SECTION_IDS = ["site-level-direction-scatter", "site-level-vgp-globe",
 
 def section_pattern(section_id: str) -> str:
     """First ``<section …id="ID"…>`` up to the nearest ``</section>``, any case, across lines."""
-    return (r"<section[^>]*id\s*=\s*[\"']" + section_id + r"[\"'][^>]*>.*?</section>")
+    return r"<section[^>]*id=[\"']" + section_id + r"[\"'][^>]*>.*?</section>"
 
 
 def _replace_first(html: F.Column, pattern: str, new_text: F.Column) -> tuple[F.Column, F.Column]:
@@ -62,7 +62,8 @@ def changed_pages(old: DataFrame, new: DataFrame) -> DataFrame:
                     F.length("_new").cast("bigint").alias("new_length"), F.col("_new").alias("html")))
 
 
-def upsert_section(pages: DataFrame, new_section: F.Column, figures: F.Column | None = None) -> DataFrame:
+def upsert_section(pages: DataFrame, new_section: F.Column, figures: F.Column | None = None,
+                   with_action: bool = False) -> DataFrame:
     """Put ``new_section`` into every page and move the figure cards next to it.
 
     Order of tries: replace the existing section; else wrap a bare 'Site-level
@@ -84,11 +85,15 @@ def upsert_section(pages: DataFrame, new_section: F.Column, figures: F.Column |
     appended = F.concat(html, F.lit("\n"), new_section)
     body = (F.when(had_section, replaced).when(has_heading, wrapped)
             .when(has_main, inserted).otherwise(appended))
+    action = (F.when(had_section, "replaced").when(has_heading, "wrapped")
+              .when(has_main, "inserted").otherwise("appended"))
     if figures is not None:
         for fid in FIGURE_SECTION_IDS:
             body = F.regexp_replace(body, r"(?is)\s*" + section_pattern(fid), "")
         after, _ = _replace_first(body, sec_pat, F.concat(new_section, F.lit("\n"), figures))
         body = after
+    if with_action:
+        return pages.select("page", action.alias("action"), body.alias("html"))
     return pages.select("page", body.alias("html"))
 
 
@@ -114,7 +119,7 @@ def _cell_text(name: str) -> F.Column:
     return html_escape(t, "")
 
 
-def _concat_ordered(df: DataFrame, group: list[str], order: str, text: str, sep: str = "\n") -> DataFrame:
+def concat_ordered(df: DataFrame, group: list[str], order: str, text: str, sep: str = "\n") -> DataFrame:
     """Join ``text`` per group in ``order``, in two levels so no single sort holds a huge group."""
     chunk = F.floor(F.col(order) / F.lit(FRAGMENT_CHUNK_ROWS))
     part = (df.groupBy(*group, chunk.alias("_chunk"))
@@ -135,7 +140,7 @@ def site_table_html(sites: DataFrame) -> DataFrame:
     tds = [F.when(F.col(f"_has_{c}") == 1, F.concat(F.lit("<td>"), _cell_text(c), F.lit("</td>")))
            for c in SITE_COLUMNS]
     tr = F.concat_ws("\n", F.lit("<tr>"), *tds, F.lit("</tr>"))
-    body = _concat_ordered(rows.select("sheet", "row_idx", tr.alias("tr")), ["sheet"], "row_idx", "tr")
+    body = concat_ordered(rows.select("sheet", "row_idx", tr.alias("tr")), ["sheet"], "row_idx", "tr")
     ths = [F.when(F.col(f"_has_{c}") == 1, F.lit(f"<th>{c}</th>")) for c in SITE_COLUMNS]
     head = F.concat_ws("\n", F.lit('<div class="table-wrap">'), F.lit("<table>"), F.lit("<thead><tr>"),
                        *ths, F.lit("</tr></thead>"), F.lit("<tbody>"))
@@ -182,6 +187,13 @@ def visible_text(cells: DataFrame) -> F.Column:
     return F.concat_ws("\t", *[html_unescape(F.col(c)) for c in COMPILATION_TEXT_CELLS])
 
 
+def compilation_header_html() -> str:
+    """Header row of the compilation table, columns in the order of ``compilation_row_html``."""
+    names = ["Terrane", "Unit", "Age (Ma)", "Age min", "Age max", "Grade", "Site lat", "Site lon",
+             "Pole lat", "Pole lon", "A95", "Reference"]
+    return "<thead><tr>" + "".join(f"<th>{n}</th>" for n in names) + "</tr></thead>"
+
+
 def compilation_row_html(page: F.Column) -> F.Column:
     """One <tr> of the compilation table, the unit linked to its page when there is one."""
     unit = F.when(page != "", F.concat(F.lit("<a href=\"pole_assessments/"), page, F.lit("\">"),

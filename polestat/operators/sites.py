@@ -160,7 +160,7 @@ def late_site_rows(cells: DataFrame, hours: float = 24.0) -> DataFrame:
     """Rows that arrived more than ``hours`` after the first row of their sheet."""
     rows = cells.groupBy("sheet", "row_idx").agg(F.min("loaded_at").alias("t"))
     starts = rows.groupBy("sheet").agg(F.min("t").alias("t0"))
-    delay = (F.unix_micros("t") - F.unix_micros("t0")) / 3.6e9
+    delay = F.timestamp_diff("MICROSECOND", F.col("t0"), F.col("t")) / 3.6e9
     return (rows.join(starts, "sheet")
             .select("sheet", "row_idx", delay.alias("delay_hours"))
             .filter(F.col("delay_hours") > hours))
