@@ -136,9 +136,9 @@ def paleolatitude(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.paleolatitudes(_poles(spark, base_dir), REF_LAT, REF_LON)
 
 
-_PALEOLAT_EXPR = """90 - degrees(acos(least(1.0, greatest(-1.0,
+_PALEOLAT_EXPR = """(case when p_lat is not null and p_long is not null then 90 - degrees(acos(least(1.0, greatest(-1.0,
     sin(radians({rlat})) * sin(radians(p_lat))
-    + cos(radians({rlat})) * cos(radians(p_lat)) * cos(radians(p_long - {rlon}))))))"""
+    + cos(radians({rlat})) * cos(radians(p_lat)) * cos(radians(p_long - {rlon})))))) end)"""
 
 PALEOLATITUDE_SQL = f"""
 select master_row, {_PALEOLAT_EXPR.format(rlat=REF_LAT, rlon=REF_LON)} as paleolatitude
@@ -180,8 +180,9 @@ j as (
   from p left join terrane_refs r on lower(trim(r.terrane)) = lower(p.component)
          left join terrane_refs d on lower(trim(d.terrane)) = lower('{MAIN_TERRANE}'))
 select master_row, component, rl as ref_lat, ro as ref_lon,
-  90 - degrees(acos(least(1.0, greatest(-1.0, sin(radians(rl)) * sin(radians(p_lat))
-    + cos(radians(rl)) * cos(radians(p_lat)) * cos(radians(p_long - ro)))))) as paleolatitude
+  case when p_lat is not null and p_long is not null then
+    90 - degrees(acos(least(1.0, greatest(-1.0, sin(radians(rl)) * sin(radians(p_lat))
+    + cos(radians(rl)) * cos(radians(p_lat)) * cos(radians(p_long - ro)))))) end as paleolatitude
 from j
 """
 
