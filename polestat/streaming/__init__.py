@@ -1 +1 @@
-"""Streaming jobs."""
+"""Streaming jobs over the site-level workbook."""
