@@ -1,8 +1,8 @@
 """Hand-kept delimited files of unknown encoding and separator, read with an all-text schema.
 
 The file is read by Spark's CSV reader once the dialect is known. The dialect
-comes from the data: the encoding is UTF-8 unless decoding as UTF-8 produces
-replacement characters anywhere (an aggregate over all lines), and the
+comes from the data: the encoding is UTF-8 unless some line is not valid
+UTF-8 (an aggregate over all lines, computed on the executors), and the
 separator is the first candidate that splits the header line into enough
 fields. Lines with more fields than the header are dropped, shorter lines are
 padded with nulls.
@@ -29,8 +29,8 @@ class DialectError(ValueError):
 
 def detect_encoding(spark: SparkSession, path: str) -> str:
     """'UTF-8' when every line decodes cleanly, else the single-byte fallback."""
-    lines = spark.read.option("encoding", "UTF-8").text(path)
-    bad = lines.agg(F.max(F.col("value").contains("�").cast("int"))).first()[0]
+    lines = spark.read.text(path)
+    bad = lines.agg(F.max((~F.is_valid_utf8(F.col("value"))).cast("int"))).first()[0]
     return FALLBACK_ENCODING if bad else "UTF-8"
 
 
