@@ -95,29 +95,43 @@ def drop_empty_site_columns(cells: DataFrame) -> DataFrame:
 def canonical_site_rows(cells: DataFrame, column_map: DataFrame | None = None) -> DataFrame:
     """All sheets to one canonical site table: one row per (sheet, row_idx).
 
-    Cells are joined to the used-column map (a table of sheets × columns, which
-    adaptive execution broadcasts when its measured size is small) and pivoted
-    by a hash aggregate on (sheet, row_idx); numbers are parsed per cell so the
-    aggregation buffers stay fixed-width. Exact repeated cell rows collapse in
-    the aggregate. Rows whose cells are all blank are dropped.
+    Cells are joined to the column map (a table of sheets × columns, which
+    adaptive execution broadcasts only when its measured size is small) and
+    pivoted by an aggregate on (sheet, row_idx), a row-level key, so one large
+    sheet still spreads over all tasks. Each cell is parsed once in a
+    projection before the aggregate; numbers keep fixed-width hash buffers and
+    text goes through ``collect_set``, so the aggregate stays hash-based
+    (no sort of the cells). The map is joined unfiltered and its ``used`` flag
+    read in the aggregate, which keeps the header alias lookup on distinct
+    columns instead of letting it be pushed down onto every cell. Exact
+    repeated cell rows collapse in the aggregate. Rows whose cells are all
+    blank are dropped.
     """
     if column_map is None:
         column_map = resolve_site_headers(cells)
-    used = column_map.filter("used").select("sheet", "col_pos", "header", "canonical")
-    c = cells.select("sheet", "row_idx", "col_pos", "header", "value").join(
-        used, ["sheet", "col_pos", "header"], "left")
-    aggs = [F.max(F.when(~is_blank("value"), F.lit(1))).alias("_any")]
+    cmap = column_map.select("sheet", "col_pos", "header",
+                             F.when(F.col("used"), F.col("canonical")).alias("canonical"))
+    numeric = [n for n in SITE_COLUMNS if n not in TEXT_COLUMNS]
+    c = (cells.select("sheet", "row_idx", "col_pos", "header", "value")
+         .join(cmap, ["sheet", "col_pos", "header"], "left")
+         .select("sheet", "row_idx", "canonical",
+                 F.when(~is_blank("value"), F.lit(1)).alias("_nonblank"),
+                 F.when(F.col("canonical").isin(*numeric), plain_number("value")).alias("_num"),
+                 F.when(F.col("canonical").isin(*TEXT_COLUMNS) & (F.col("value") != ""),
+                        F.col("value")).alias("_txt")))
+    aggs = [F.max("_nonblank").alias("_any")]
     for name in SITE_COLUMNS:
         is_c = F.col("canonical") == name
         if name in TEXT_COLUMNS:
-            v = F.when(is_c & (F.col("value") != ""), F.col("value"))
+            aggs.append(F.collect_set(F.when(is_c, F.col("_txt"))).alias(name))
         elif name == "dir_n_samples":
-            v = F.when(is_c, whole_number("value"))
+            num = F.col("_num")
+            aggs.append(F.max(F.when(is_c & (num == F.floor(num)), num.try_cast("bigint"))).alias(name))
         else:
-            v = F.when(is_c, plain_number("value"))
-        aggs.append(F.max(v).alias(name))
+            aggs.append(F.max(F.when(is_c, F.col("_num"))).alias(name))
     rows = c.groupBy("sheet", "row_idx").agg(*aggs)
-    return rows.filter(F.col("_any").isNotNull()).select("sheet", "row_idx", *SITE_COLUMNS)
+    out = [F.array_max(name).alias(name) if name in TEXT_COLUMNS else F.col(name) for name in SITE_COLUMNS]
+    return rows.filter(F.col("_any").isNotNull()).select("sheet", "row_idx", *out)
 
 
 def vgp_rows(sites: DataFrame) -> DataFrame:

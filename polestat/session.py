@@ -10,11 +10,22 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Local-mode fallback folders, by application id (only used when the setting is unset).
+_LOCAL_DIRS: dict[str, str] = {}
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "polestat") -> SparkSession:
-    """A local session tuned for small data: AQE on, UI off, UTC time."""
+
+def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "polestat",
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """A local session tuned for small data: AQE on, UI off, UTC time.
+
+    ``checkpoint_dir`` becomes ``spark.checkpoint.dir`` (a static setting, so
+    it can only be given when the session is built).
+    """
+    builder = SparkSession.builder.master(f"local[{cores}]")
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     spark = (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -35,20 +46,20 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting must be given (a folder all executors see). In
-    local mode, when it is unset, a fresh folder is made and recorded in the
-    session so later calls agree.
+    local mode, when it is unset, a fresh local folder is made once per
+    application and reused by later calls (the setting itself is static).
     """
-    d = spark.conf.get(CHECKPOINT_CONF, None)
-    if not d:
-        d = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    d = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if d:
         return d.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
         raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
-    d = tempfile.mkdtemp(prefix="polestat-")
-    spark.conf.set(CHECKPOINT_CONF, d)
-    spark.sparkContext.setCheckpointDir(os.path.join(d, "rdd"))
-    return d
+    app = sc.applicationId
+    if app not in _LOCAL_DIRS:
+        _LOCAL_DIRS[app] = tempfile.mkdtemp(prefix="polestat-")
+        sc.setCheckpointDir(os.path.join(_LOCAL_DIRS[app], "rdd"))
+    return _LOCAL_DIRS[app]
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
