@@ -273,3 +273,123 @@ select sheet,
   '../figures/site_level_examples/' || slug || '/deenen_psv.png' as psv
 from g
 """
+
+
+def _slug_sql(expr: str) -> str:
+    """The slug rule in DuckDB SQL: lower-case, runs outside [a-z0-9] to '_', edge '_' cut."""
+    return (f"regexp_replace(regexp_replace(lower(trim(coalesce({expr}, ''))), '[^a-z0-9]+', '_', 'g'), "
+            f"'^_+|_+$', '', 'g')")
+
+
+def _fisher_sql(n: str, sx: str, sy: str, sz: str, prefix: str) -> str:
+    """Select-list of n, mean_lon, mean_lat, a95 (named ``prefix``_…) from vector sums, in SQL."""
+    r = f"sqrt({sx} * {sx} + {sy} * {sy} + {sz} * {sz})"
+    scatter = f"({n} > 1 and {n} - {r} >= 1e-9 * {n})"
+    arg = f"(1 - (({n} - {r}) / {r}) * (pow(20.0, 1.0 / ({n} - 1)) - 1))"
+    has_mean = f"({r} >= 1e-12 * {n} and {n} > 0)"
+    return (f"case when {n} > 0 then {n} end as {prefix}_n, "
+            f"case when {has_mean} then (degrees(atan2({sy}, {sx})) + 360) % 360 end as {prefix}_lon, "
+            f"case when {has_mean} then degrees(atan2({sz}, sqrt({sx} * {sx} + {sy} * {sy}))) end as {prefix}_lat, "
+            f"case when {scatter} and {r} > 0 and {arg} between -1 and 1 then degrees(acos({arg})) end "
+            f"as {prefix}_a95")
+
+
+_SITE_CANONICAL_CASE = """
+    case when s in ('dec_ti', 'dec', 'd', 'dir_dec_deg') then 'dir_dec'
+         when s in ('inc_ti', 'inc', 'i', 'dir_inc_deg') then 'dir_inc'
+         when s in ('n', 'dir_n', 'n_samples') then 'dir_n_samples'
+         when s in ('k') then 'dir_k'
+         when s in ('a95', 'alpha95', 'dir_a95') then 'dir_alpha95'
+         when s in ('vgp_long', 'vgp_lon', 'p_long', 'plon') then 'vgp_lon'
+         when s in ('vgp_lat', 'p_lat', 'plat') then 'vgp_lat'
+         when s in ('authors', 'author', 'reference', 'source') then 'authors'
+         when s in ('comment', 'comments', 'notes') then 'comment'
+         when s in ('site', 'site_name', 'locality') then 'site' end"""
+
+# Each distinct sheet column with the canonical column its header slug names,
+# and whether it is the first column of its sheet with that name.
+RESOLVE_SITE_HEADERS_SQL = (f"""
+with h as (select distinct sheet, col_pos, header, {_slug_sql('header')} as s from site_cells),
+m as (select sheet, col_pos, header, {_SITE_CANONICAL_CASE} as canonical from h)
+select sheet, col_pos, header, canonical,
+  coalesce(canonical is not null and col_pos = min(col_pos) over (partition by sheet, canonical), false) as used
+from m
+""")
+
+# Columns with a blank or 'Unnamed' header, or with no non-blank value in their sheet.
+DROP_EMPTY_SITE_COLUMNS_SQL = r"""
+with c as (
+  select sheet, col_pos, header,
+    max(case when trim(coalesce(value, ''), ' ' || chr(9) || chr(10) || chr(13)) <> '' then 1 end) as has_value
+  from site_cells group by sheet, col_pos, header),
+r as (
+  select sheet, col_pos, header,
+    case when trim(coalesce(header, ''), ' ' || chr(9) || chr(10) || chr(13)) = ''
+           or starts_with(lower(trim(header, ' ' || chr(9) || chr(10) || chr(13))), 'unnamed') then 'blank header'
+         when has_value is null then 'no values' end as reason
+  from c)
+select sheet, col_pos, header, reason from r where reason is not null
+"""
+
+_SUMMARY_SQL = ("'Mean VGP: lat ' || printf('%.1f', mean_lat) || ', lon ' || printf('%.1f', mean_lon) "
+                "|| ', A95 ' || coalesce(printf('%.1f', a95), '—') || ', N=' || cast(n as varchar)")
+
+# Fisher mean, polarity counts, PSV status and summary line per sheet.
+SHEET_VGP_STATISTICS_SQL = ("with canon as (" + CANONICAL_SITE_ROWS_SQL + ")," + _FISHER_SQL_BODY + f""",
+d as (
+  select sheet,
+    count(*) filter (where dir_dec is not null and dir_inc is not null and dir_inc >= 0) as n_down,
+    count(*) filter (where dir_dec is not null and dir_inc is not null and dir_inc < 0) as n_up
+  from canon group by sheet
+  having count(dir_inc) > 0 or count(*) filter (where vgp_lat is not null and vgp_lon is not null) > 0)
+select d.sheet, n, mean_lon, mean_lat, r, k, a95, n_down, n_up,
+  case when n >= 2 and a95 is not null then
+    case when a95 < 12 * pow(n, -0.40) then 'below' when a95 > 82 * pow(n, -0.63) then 'above' else 'within' end
+  end as psv_status,
+  case when mean_lat is not null then {_SUMMARY_SQL} end as summary
+from d left join fm using (sheet)
+""")
+
+VGP_MEAN_SUMMARY_SQL = ("with canon as (" + CANONICAL_SITE_ROWS_SQL + ")," + _FISHER_SQL_BODY + f"""
+select sheet, {_SUMMARY_SQL} as summary from fm where mean_lat is not null
+""")
+
+# 361 points at angular distance A95 round each mean, bearings 0..360.
+A95_CIRCLE_SQL = ("with canon as (" + CANONICAL_SITE_ROWS_SQL + ")," + _FISHER_SQL_BODY + """,
+p as (
+  select sheet, radians(mean_lat) as phi, radians(mean_lon) as lam, radians(a95) as dl, b.bearing,
+    radians(b.bearing) as beta
+  from fm cross join range(0, 361) b(bearing)
+  where a95 is not null and a95 > 0 and mean_lat is not null),
+q as (
+  select *, asin(least(1, greatest(-1, sin(phi) * cos(dl) + cos(phi) * sin(dl) * cos(beta)))) as lat2 from p),
+w as (
+  select *, ((degrees(lam + atan2(sin(beta) * sin(dl) * cos(phi), cos(dl) - sin(phi) * sin(lat2))) % 360) + 360)
+    % 360 as lon360
+  from q)
+select sheet, cast(bearing as integer) as bearing,
+  case when lon360 >= 180 then lon360 - 360 else lon360 end as lon, degrees(lat2) as lat
+from w
+""")
+
+# Fisher mean of every sheet with exclusions, over all VGPs and without the listed sites.
+MEAN_EXCLUDING_SITES_SQL = ("with canon as (" + CANONICAL_SITE_ROWS_SQL + f"""),
+ex as (select distinct {_slug_sql('sheet')} as ss, {_slug_sql('site')} as site_s from site_exclusions),
+v as (
+  select sheet, {_slug_sql('sheet')} as ss, {_slug_sql('site')} as site_s,
+    cos(radians(vgp_lat)) * cos(radians(vgp_lon)) as x, cos(radians(vgp_lat)) * sin(radians(vgp_lon)) as y,
+    sin(radians(vgp_lat)) as z
+  from canon where vgp_lat is not null and vgp_lon is not null),
+j as (
+  select v.*, e.site_s is not null as excluded
+  from v left join ex e on v.ss = e.ss and v.site_s = e.site_s
+  where v.ss in (select ss from ex)),
+s as (
+  select sheet, count(*) as an, sum(x) as ax, sum(y) as ay, sum(z) as az,
+    count(*) filter (where not excluded) as kn, sum(x) filter (where not excluded) as kx,
+    sum(y) filter (where not excluded) as ky, sum(z) filter (where not excluded) as kz
+  from j group by sheet)
+select sheet, all_n, all_lon, all_lat, all_a95, kept_n, kept_lon, kept_lat, kept_a95, an - kn as n_excluded
+from (select sheet, an, kn, {_fisher_sql('an', 'ax', 'ay', 'az', 'all')},
+             {_fisher_sql('kn', 'kx', 'ky', 'kz', 'kept')} from s)
+""")

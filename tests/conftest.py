@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 import sys
 import tempfile
 from pathlib import Path
@@ -103,8 +104,25 @@ def rows_of(pdf):
     return cols, out
 
 
-def assert_same_rows(left_pdf, right_pdf, key: list[str] | None = None, tol: float = 1e-6):
-    """Equal as multisets of rows: matched on key columns (or all non-float columns), floats within tol."""
+_NUMBER = re.compile(r"-?\d+(?:\.\d+)?")
+
+
+def same_text_numbers(x: str | None, y: str | None, tol: float = 0.051) -> bool:
+    """Texts equal once their numbers are compared within ``tol`` (rounded figures may break ties apart)."""
+    if x is None or y is None:
+        return x is None and y is None
+    if _NUMBER.sub("#", x) != _NUMBER.sub("#", y):
+        return False
+    a, b = _NUMBER.findall(x), _NUMBER.findall(y)
+    return all(abs(float(p) - float(q)) <= tol for p, q in zip(a, b))
+
+
+def assert_same_rows(left_pdf, right_pdf, key: list[str] | None = None, tol: float = 1e-6,
+                     numeric_text: tuple[str, ...] = ()):
+    """Equal as multisets of rows: matched on key columns (or all non-float columns), floats within tol.
+
+    Columns named in ``numeric_text`` are texts holding rounded numbers, compared by ``same_text_numbers``.
+    """
     lc, lr = rows_of(left_pdf)
     rc, rr = rows_of(right_pdf)
     assert lc == rc, f"columns differ: {lc} vs {rc}"
@@ -123,7 +141,9 @@ def assert_same_rows(left_pdf, right_pdf, key: list[str] | None = None, tol: flo
     bad = []
     for a, b in zip(lr, rr):
         for name, x, y in zip(lc, a, b):
-            if _is_num(x) or _is_num(y) or x is None or y is None:
+            if name in numeric_text:
+                ok = same_text_numbers(x, y)
+            elif _is_num(x) or _is_num(y) or x is None or y is None:
                 if x is None or y is None:
                     ok = x is None and y is None
                 else:
