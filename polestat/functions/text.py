@@ -111,22 +111,38 @@ _RANGE = r"^([+-]?\d+(?:\.\d+)?)\s*--?\s*(\d+(?:\.\d+)?)$"
 _ANY_NUMBER = r"-?\d+(?:\.\d+)?"
 
 
-def clean_number(c) -> Column:
-    """Parse a hand-written number.
+def number_text(c) -> Column:
+    """Cleaned text of a hand-written number: decimal comma → point, the three dash signs → '-'."""
+    return F.translate(clean_text(c), ",–—−", ".---")
+
+
+def parse_number_text(t) -> Column:
+    """Number of a text from ``number_text``.
 
-    Decimal comma and the three dash signs are normalised; a plain number is
-    taken as is; a range ``a--b`` / ``a-b`` gives its midpoint; else the only
-    number in the text; else null. ``-5--3`` gives -1 (the dash run is greedy).
+    A plain number is taken as is; a range ``a--b`` / ``a-b`` gives its
+    midpoint; else the only number in the text; else null. ``-5--3`` gives -1
+    (the dash run is greedy). Each branch is null when it does not apply, so
+    the first non-null one wins and every test runs once per value.
     """
-    t = clean_text(c)
-    t = F.translate(t, ",–—−", ".---")
+    t = _col(t)
     direct = F.when(t.rlike(PLAIN_NUMBER), t.try_cast("double"))
-    is_range = t.rlike(_RANGE)
     a = F.regexp_extract(t, _RANGE, 1).try_cast("double")
     b = F.regexp_extract(t, _RANGE, 2).try_cast("double")
+    mid = F.when(t.rlike(_RANGE), (a + b) / 2.0)
     nums = F.regexp_extract_all(t, F.lit(_ANY_NUMBER), 0)
     single = F.when(F.size(nums) == 1, F.element_at(nums, 1).try_cast("double"))
-    return (F.when(t == "", F.lit(None).cast("double"))
-            .when(direct.isNotNull(), direct)
-            .when(is_range, (a + b) / 2.0)
-            .otherwise(single))
+    return F.coalesce(direct, mid, single)
+
+
+def clean_number(c) -> Column:
+    """Parse a hand-written number (see ``number_text`` and ``parse_number_text``)."""
+    return parse_number_text(number_text(c))
+
+
+def clean_numbers(arr) -> Column:
+    """``clean_number`` over every element of an array column.
+
+    Two nested ``transform`` passes: the cleaned text is made once per element
+    and then parsed, since expressions inside a lambda are not shared.
+    """
+    return F.transform(F.transform(_col(arr), lambda x: number_text(x)), lambda t: parse_number_text(t))
