@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 # Java regex with Unicode character classes, so \s also matches no-break and
 # other Unicode spaces.
 _WS_RUN = r"(?U)\s+"
-_WS_EDGES = r"(?U)^\s+|\s+$"
+
+# The characters that pattern's \s matches (Unicode White_Space): tab to
+# carriage return, blank, next line, no-break space, ogham space mark, en quad
+# to hair space, line and paragraph separators, narrow no-break space, medium
+# mathematical space and ideographic space. Edges are cut with a character-set
+# trim over this set, which needs no regular expression.
+WHITE_SPACE = ("\t\n\u000b\f\r \u0085\u00a0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
 
 # Texts a spreadsheet export writes for a missing value.
 MISSING_TEXTS = ["nan", "none", "<na>"]
@@ -28,7 +35,7 @@ def _col(c) -> Column:
 
 def strip_ws(c) -> Column:
     """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(_col(c), _WS_EDGES, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def clean_text(c) -> Column:
