@@ -91,11 +91,17 @@ def psv_test(means: DataFrame) -> DataFrame:
                     psv_status().alias("status")))
 
 
-def psv_envelope(df_with_n: DataFrame, n_from: int = 2, n_to: int = 80) -> DataFrame:
-    """Envelope curve points N = n_from..n_to, one row per N (for plotting)."""
-    pts = df_with_n.select(F.explode(F.sequence(F.lit(n_from), F.lit(n_to))).alias("N")).distinct()
-    lo, hi = psv_bounds("N")
-    return pts.select("N", lo.alias("a95_min"), hi.alias("a95_max"))
+def psv_envelope(means: DataFrame, n_from: int = 2, n_to: int = 80) -> DataFrame:
+    """Envelope curve points for the PSV figure: one row per N from ``n_from`` to the larger of
+    ``n_to`` and the largest ``n`` in ``means``, so every sheet's (N, A95) lies within the curve's range.
+
+    The range comes from a global max (a one-row aggregate), then one generator
+    row per N; no join.
+    """
+    top = means.agg(F.greatest(F.lit(n_to), F.coalesce(F.max("n"), F.lit(n_to))).cast("int").alias("top"))
+    pts = top.select(F.explode(F.sequence(F.lit(n_from), F.col("top"))).alias("n"))
+    lo, hi = psv_bounds("n")
+    return pts.select(F.col("n").cast("bigint").alias("n"), lo.alias("a95_min"), hi.alias("a95_max"))
 
 
 def mean_summary(mean_lat: str = "mean_lat", mean_lon: str = "mean_lon", a95: str = "a95",

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from polestat.functions import fmt
 from polestat.functions.text import html_escape, html_unescape, slugify
-from polestat.operators.joins import join_small
 from polestat.operators.sites import SITE_COLUMNS, TEXT_COLUMNS
 
 # Rows per partial fragment when a sheet's table is concatenated in two levels.
@@ -132,11 +131,14 @@ def concat_ordered(df: DataFrame, group: list[str], order: str, text: str, sep:
 
 def site_table_html(sites: DataFrame) -> DataFrame:
     """(sheet, n_rows, html): the HTML table of each sheet's canonical rows."""
+    # Per-sheet column flags, joined back to the rows with a plain join: the
+    # flags come out of a shuffle, so adaptive execution sees their measured
+    # size and broadcasts them when small, and both branches share one
+    # exchange of the site rows instead of computing them twice.
     shown = sites.groupBy("sheet").agg(
         F.count(F.lit(1)).alias("n_rows"),
         *[F.max(F.col(c).isNotNull().cast("int")).alias(f"_has_{c}") for c in SITE_COLUMNS])
-    shown_b = join_small(shown)
-    rows = sites.join(shown_b, "sheet")
+    rows = sites.join(shown, "sheet")
     tds = [F.when(F.col(f"_has_{c}") == 1, F.concat(F.lit("<td>"), _cell_text(c), F.lit("</td>")))
            for c in SITE_COLUMNS]
     tr = F.concat_ws("\n", F.lit("<tr>"), *tds, F.lit("</tr>"))

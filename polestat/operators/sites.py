@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from polestat.functions.text import is_blank, plain_number, slugify, strip_ws, whole_number
+from polestat.functions.text import is_blank, plain_number, slugify, strip_ws
 
 # Canonical site columns, in published order.
 SITE_COLUMNS = ["site", "dir_dec", "dir_inc", "dir_k", "dir_alpha95", "dir_n_samples",

@@ -47,6 +47,11 @@ def psv_test(spark: SparkSession, base_dir: str) -> DataFrame:
     return FI.psv_test(fisher_mean(spark, base_dir))
 
 
+def psv_envelope(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A95 envelope expected from paleosecular variation, N = 2 up to the largest sheet (at least 80)."""
+    return FI.psv_envelope(fisher_mean(spark, base_dir))
+
+
 def polarity_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Downward and upward site directions per sheet."""
     return FI.polarity_counts(S.direction_rows(_sites(spark, base_dir)))
@@ -393,3 +398,10 @@ select sheet, all_n, all_lon, all_lat, all_a95, kept_n, kept_lon, kept_lat, kept
 from (select sheet, an, kn, {_fisher_sql('an', 'ax', 'ay', 'az', 'all')},
              {_fisher_sql('kn', 'kx', 'ky', 'kz', 'kept')} from s)
 """)
+
+# Envelope points N = 2 .. max(80, largest sheet n): A95min = 12 N^-0.40, A95max = 82 N^-0.63.
+PSV_ENVELOPE_SQL = ("with canon as (" + CANONICAL_SITE_ROWS_SQL + ")," + _FISHER_SQL_BODY + """,
+t as (select greatest(80, coalesce(max(n), 80)) as top from fm)
+select cast(g.n as bigint) as n, 12 * pow(g.n, -0.40) as a95_min, 82 * pow(g.n, -0.63) as a95_max
+from t, range(2, t.top + 1) g(n)
+""")
