@@ -6,6 +6,13 @@ UTF-8 (an aggregate over all lines, computed on the executors), and the
 separator is the first candidate that splits the header line into enough
 fields. Lines with more fields than the header are dropped, shorter lines are
 padded with nulls.
+
+The parsed text, with Spark's corrupt-record column that marks short and long
+lines, is written once as Parquet to a new folder under the shared folder
+(``spark.checkpoint.dir``) and the result is read from there: the CSV source
+cannot be queried for the corrupt-record column alone (as a ``count()`` would
+after column pruning), and later jobs read typed columnar data instead of
+re-parsing the text.
 """
 
 from __future__ import annotations
@@ -16,6 +23,8 @@ import io
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from polestat.session import new_run_dir
+
 # Candidate separators in order of preference, and the encodings tried.
 DEFAULT_SEPARATORS = (";", ",", "\t")
 FALLBACK_ENCODING = "ISO-8859-1"
@@ -66,5 +75,8 @@ def read_delimited(spark: SparkSession, path: str, separators=DEFAULT_SEPARATORS
     df = (spark.read.option("header", True).option("sep", sep).option("encoding", enc)
           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", _CORRUPT)
           .option("multiLine", False).schema(schema).csv(path))
+    staged = new_run_dir(spark, "delimited")
+    df.write.parquet(staged)
+    df = spark.read.parquet(staged)
     too_long = F.col(_CORRUPT).isNotNull() & (_field_count(F.col(_CORRUPT), sep) > len(cols))
     return df.filter(~too_long).drop(_CORRUPT)
