@@ -88,13 +88,11 @@ def _first_page(targets: DataFrame, key: list[str], pages: DataFrame) -> DataFra
     stems = page_stems(pages)
     nonempty = targets.filter(F.col("target") != "").withColumn("_need", F.array("target"))
     hits = contains_join(nonempty, stems, key + ["target_no"], "_need", "page", "stem")
-    empty = targets.filter(F.col("target") == "")
-    first_any = pages.agg(F.min("page").alias("page"))
-    one = F.lit(1)
-    hits_empty = (empty.withColumn("_one", one)
-                  .join(F.broadcast(first_any.withColumn("_one", one)), "_one")
-                  .filter(F.col("page").isNotNull())
-                  .select(*key, "target_no", "page"))
+    # Blank targets take the first page name of all, a scalar subquery (no join).
+    first_any = pages.select(F.min("page")).scalar()
+    hits_empty = (targets.filter(F.col("target") == "")
+                  .select(*key, "target_no", first_any.alias("page"))
+                  .filter(F.col("page").isNotNull()))
     all_hits = hits.unionByName(hits_empty)
     best = all_hits.groupBy(*key).agg(F.min(F.struct("target_no", "page")).alias("b"))
     return best.select(*key, F.col("b.target_no").alias("target_no"), F.col("b.page").alias("page"))

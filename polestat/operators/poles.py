@@ -150,15 +150,14 @@ def map_center_approx(poles: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def age_fraction_join(rows: DataFrame, age: str = "age_ma", out: str = "fraction") -> DataFrame:
-    """Add the age colour fraction: a one-row min/max aggregate broadcast to all rows."""
-    mm = rows.agg(F.min(age).alias("_lo"), F.max(age).alias("_hi"))
-    a, lo, hi = F.col(age), F.col("_lo"), F.col("_hi")
+    """Add the age colour fraction; the age range is two scalar subqueries (no join)."""
+    lo = rows.select(F.min(age)).scalar()
+    hi = rows.select(F.max(age)).scalar()
+    a = F.col(age)
     frac = (F.when(a.isNull(), F.lit(None).cast("double"))
             .when(hi == lo, F.lit(0.0))
             .otherwise((a - lo) / (hi - lo)))
-    one = F.lit(1)
-    return (rows.withColumn("_one", one).join(F.broadcast(mm.withColumn("_one", one)), "_one")
-            .withColumn(out, frac).drop("_lo", "_hi", "_one"))
+    return rows.withColumn(out, frac)
 
 
 def map_age_color(poles: DataFrame) -> DataFrame:
@@ -190,14 +189,13 @@ def paleolatitude_by_terrane(poles: DataFrame, refs: DataFrame, default_terrane:
     r = refs.select(F.lower(F.trim("terrane")).alias("_key"), "ref_lat", "ref_lon")
     n_refs = r.count()
     r_side = F.broadcast(r) if n_refs <= max_ref_rows else r
-    default = r_side.select(F.col("_key").alias("_dkey"), F.col("ref_lat").alias("_dlat"),
-                            F.col("ref_lon").alias("_dlon"))
-    p = poles.select("master_row", "p_lat", "p_long", terrane_component().alias("component"),
-                     F.lit(default_terrane.lower()).alias("_dk"))
-    j = (p.join(r_side, F.lower(p.component) == r_side["_key"], "left")
-         .join(default, F.col("_dk") == F.col("_dkey"), "left"))
-    rl = F.coalesce("ref_lat", "_dlat")
-    ro = F.coalesce("ref_lon", "_dlon")
+    # The default terrane's location: scalar subqueries over its (unique) row.
+    d = r.filter(F.col("_key") == default_terrane.lower())
+    d_lat, d_lon = d.select(F.max("ref_lat")).scalar(), d.select(F.max("ref_lon")).scalar()
+    p = poles.select("master_row", "p_lat", "p_long", terrane_component().alias("component"))
+    j = p.join(r_side, F.lower(p.component) == r_side["_key"], "left")
+    rl = F.coalesce(F.col("ref_lat"), d_lat)
+    ro = F.coalesce(F.col("ref_lon"), d_lon)
     pl = F.when(_has_pole(), geo.paleolatitude("p_lat", "p_long", rl, ro))
     return j.select("master_row", "component", rl.alias("ref_lat"), ro.alias("ref_lon"),
                     pl.alias("paleolatitude"))

@@ -88,11 +88,10 @@ def search_rows(spark: SparkSession, base_dir: str, q: str = DEFAULT_SEARCH) ->
     cells = PU.compilation_cells(_poles(spark, base_dir))
     hit = F.lower(PU.visible_text(cells)).contains(q.lower())
     flagged = cells.select("master_row", hit.alias("_hit"))
-    counts = flagged.agg(F.count_if("_hit").alias("shown"), F.count(F.lit(1)).alias("total"))
-    one = F.lit(1)
-    return (flagged.filter("_hit").withColumn("_one", one)
-            .join(F.broadcast(counts.withColumn("_one", one)), "_one")
-            .select("master_row", "shown", "total"))
+    # Both counts are scalar subqueries: one value each, no join.
+    shown = flagged.select(F.count_if("_hit")).scalar()
+    total = flagged.select(F.count(F.lit(1))).scalar()
+    return flagged.filter("_hit").select("master_row", shown.alias("shown"), total.alias("total"))
 
 
 def replace_section(spark: SparkSession, base_dir: str) -> DataFrame:
