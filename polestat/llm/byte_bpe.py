@@ -8,31 +8,43 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from polestat.llm.vocabulary import pieces, read_ranks
+from polestat.llm.vocabulary import PATTERN, pieces, read_ranks
 
+WORDS = regex.compile(PATTERN)
 # Longer words are never kept as frequent ones, which bounds the bytes that are sent to every task.
 FREQUENT_LENGTH = 64
-COUNT_ROWS = 500_000
+# Different pieces of text that a task remembers.
+REMEMBERED = 300_000
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """(word, n) for the distinct words of a table of texts: its pre-tokens, with punctuation left on."""
+def frequent_words(texts: DataFrame, n: int) -> DataFrame:
+    """The ``n`` most frequent pre-tokens. Every task counts all of its texts and reports its own most frequent ones."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: Counter[str] = Counter()
+        seen: Counter[str] = Counter()
+
+        def words() -> pd.DataFrame:
+            found: Counter[str] = Counter()
+            for piece, times in seen.items():
+                for word in WORDS.findall(piece):
+                    found[word] += times
+            seen.clear()
+            return pd.DataFrame(found.most_common(n // 4), columns=["word", "n"])
+
         for batch in batches:
             for text in batch["text"]:
-                found.update(pieces(text))
-                if len(found) > COUNT_ROWS:
-                    yield pd.DataFrame(found.items(), columns=["word", "n"])
-                    found.clear()
-        yield pd.DataFrame(found.items(), columns=["word", "n"])
+                seen.update(pieces(text))
+            if len(seen) > REMEMBERED:
+                yield words()
+        yield words()
 
-    return texts.mapInPandas(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    found = texts.mapInPandas(counted, "word string, n long").where(F.length("word") <= FREQUENT_LENGTH)
+    return found.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(n).select("word")
 
 
 def encode_words(words: DataFrame, encoding: tiktoken.Encoding) -> DataFrame:
@@ -47,9 +59,36 @@ def encode_words(words: DataFrame, encoding: tiktoken.Encoding) -> DataFrame:
     return words.mapInPandas(coded, f"{fields}, ids binary")
 
 
+class WordNumbers(dict):
+    """The numbers of the pre-tokens of each piece of text, as raw bytes: places in the list of known words, from 1; else 0."""
+
+    def __init__(self, words: pa.ChunkedArray) -> None:
+        super().__init__()
+        self.known = dict(zip(words.to_pylist(), range(1, len(words) + 1)))
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[piece] = found = np.array([self.known.get(w, 0) for w in WORDS.findall(piece)], "<u4").tobytes()
+        return found
+
+    def of_text(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.__getitem__, pieces(text))), "<u4")
+
+    def unknown(self, text: str) -> Iterator[tuple[str, int]]:
+        """The unknown words of a text with their places among its pre-tokens."""
+        cut = pieces(text)
+        parts = [*map(self.__getitem__, cut)]
+        places = np.flatnonzero(np.frombuffer(b"".join(parts), "<u4") == 0)
+        if len(places):
+            ends = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts))) // 4
+            for place, at in zip(places.tolist(), np.searchsorted(ends, places, "right").tolist()):
+                yield WORDS.findall(cut[at])[place - int(ends[at])], place
+
+
 def packed(numbers: np.ndarray) -> bytes:
     """Word numbers as compressed bytes: all lowest bytes first, then the next higher ones."""
-    return pa.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+    return pa.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
 
 
 def unpacked(content: bytes, n: int) -> np.ndarray:
@@ -57,53 +96,74 @@ def unpacked(content: bytes, n: int) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(4, n).T).view("<u4").ravel()
 
 
-def encode(docs: DataFrame, rank_file: str, frequent_words: int = 500_000, text_col: str = "text") -> DataFrame:
+def joined_ids(numbers: np.ndarray, known: tuple[np.ndarray, np.ndarray], own: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The ids of words in a row. A table is (ids, ends): its word i has the ids from ``ends[i - 1]`` to ``ends[i]``.
+
+    Positive numbers are words of the known table, negative ones of the text's own.
+    """
+    is_own = numbers < 0
+    sizes, first = np.zeros(len(numbers), np.int64), np.zeros(len(numbers), np.int64)
+    for mask, (_, ends) in ((~is_own, known), (is_own, own)):
+        at = np.abs(numbers[mask])
+        first[mask], sizes[mask] = ends[at - 1], ends[at] - ends[at - 1]
+    places = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+    from_own = np.repeat(is_own, sizes)
+    found = np.empty(len(places), "<u4")
+    for mask, (ids, _) in ((~from_own, known), (from_own, own)):
+        found[mask] = ids[places[mask]]
+    return found
+
+
+def encode(docs: DataFrame, rank_file: str, frequent: int = 400_000, text_col: str = "text") -> DataFrame:
     """``docs`` with ``token_ids`` (array<int>) in place of the text, which ``decode`` gives back.
 
     Texts are encoded whole, pre-token by pre-token, without special tokens;
-    null texts are empty. Words are counted over the whole corpus. The
-    ``frequent_words`` most frequent ones are encoded once and sent to every
-    task, so that no common word gathers its occurrences in one place. The others
-    travel with their places in the text to the task that owns the word, which encodes
-    it; their ids return to the text and are put in at their places. Copies of
-    a text, known by a hash, share one set of places.
+    null texts are empty. The ``frequent`` most frequent words of the corpus are
+    encoded once and sent to every task, so that no common word gathers its
+    occurrences in one place. All other words travel with their places in the
+    text to the task that owns the word, which encodes it once; the ids return to
+    the text and are put in at their places. Copies of a text, known by a hash,
+    share one set of places.
     """
-    spark = docs.sparkSession
     encoding = read_ranks(rank_file)
     rows = docs.withColumn("_text", F.coalesce(text_col, F.lit(""))).withColumn("_key", F.xxhash64("_text")).drop(text_col)
-    common = (word_counts(rows.select(F.col("_text").alias("text"))).where(F.length("word") <= FREQUENT_LENGTH)
-              .orderBy(F.desc("n"), "word").limit(frequent_words).select("word"))
-    frequent = encode_words(common, encoding).toPandas()
-    numbers = spark.sparkContext.broadcast(dict(zip(frequent["word"], range(1, len(frequent) + 1))))
-    ids_of = spark.sparkContext.broadcast([b"", *map(bytes, frequent["ids"])])
+    common = encode_words(frequent_words(rows.select(F.col("_text").alias("text")), frequent), encoding).toArrow()
+    words = docs.sparkSession.sparkContext.broadcast(common["word"])
+    coded = common["ids"].to_pylist()
+    table = docs.sparkSession.sparkContext.broadcast(
+        (np.frombuffer(b"".join(coded), "<u4"), np.cumsum([0, *map(len, coded)]) // 4))
 
     def others(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = numbers.value
+        numbers = WordNumbers(words.value)
         for batch in batches:
             found = []
             for key, text in zip(batch["_key"], batch["_text"]):
                 places = defaultdict(list)
-                for place, word in enumerate(pieces(text)):
-                    if word not in known:
-                        places[word].append(place)
+                for word, place in numbers.unknown(text):
+                    places[word].append(place)
                 found += [(key, word, at) for word, at in places.items()]
             yield pd.DataFrame(found, columns=["key", "word", "places"])
 
     @F.pandas_udf("words binary, n int")
-    def numbered(texts: pd.Series) -> pd.DataFrame:
-        known = numbers.value
-        found = [np.array([known.get(word, 0) for word in pieces(text)], np.uint32) for text in texts]
-        return pd.DataFrame({"words": map(packed, found), "n": map(len, found)})
+    def numbered(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        numbers = WordNumbers(words.value)
+        for texts in batches:
+            found = [*map(numbers.of_text, texts)]
+            yield pd.DataFrame({"words": map(packed, found), "n": map(len, found)})
 
     @F.pandas_udf("array<int>")
-    def assembled(words: pd.Series, sizes: pd.Series, places: pd.Series, ids: pd.Series) -> pd.Series:
-        table, out = ids_of.value, []
-        for content, n, at, coded in zip(words, sizes, places, ids):
-            parts = [table[i] for i in unpacked(content, n).tolist()]
-            for places_of_word, ids_of_word in zip(at, coded) if at is not None else ():
-                for place in places_of_word:
-                    parts[place] = ids_of_word
-            out.append(np.frombuffer(b"".join(parts), "<i4"))
+    def assembled(contents: pd.Series, sizes: pd.Series, places: pd.Series, ids: pd.Series) -> pd.Series:
+        known, ends = table.value
+        out = []
+        for content, n, at, own in zip(contents, sizes, places, ids):
+            numbers = unpacked(content, n).astype(np.int64)
+            missing = np.flatnonzero(numbers == 0)
+            if at is not None:
+                numbers[np.concatenate([*at])] = -np.repeat(np.arange(1, len(own) + 1), [len(p) for p in at])
+                own_ids, own_ends = np.frombuffer(b"".join(own), "<u4"), np.cumsum([0, *map(len, own)]) // 4
+            else:
+                own_ids, own_ends = known[:0], ends[:1]
+            out.append(joined_ids(numbers, (known, ends), (own_ids, own_ends)).view("<i4"))
         return pd.Series(out)
 
     owned = rows.select("_key", "_text").mapInPandas(others, "key long, word string, places array<int>").repartition("word").sortWithinPartitions("word")
@@ -119,12 +179,12 @@ def decode(docs: DataFrame, rank_file: str, ids_col: str = "token_ids") -> DataF
     Null rows decode to no bytes. An id outside the vocabulary is an error.
     """
     encoding = read_ranks(rank_file)
-    table = [b""] * encoding.n_vocab
+    table = np.full(encoding.n_vocab, b"", object)
     for token in encoding.token_byte_values():
         table[encoding.encode_single_token(token)] = token
 
     @F.pandas_udf("binary")
     def joined(rows: pd.Series) -> pd.Series:
-        return pd.Series([b"".join([table[i] for i in ids.tolist()]) if ids is not None else b"" for ids in rows])
+        return pd.Series([b"".join(table[ids].tolist()) if ids is not None else b"" for ids in rows])
 
     return docs.withColumn("decoded", joined(ids_col))
