@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from array import array
+from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -69,7 +71,7 @@ class WordNumbers(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        self[piece] = found = np.array([self.known.get(w, 0) for w in WORDS.findall(piece)], "<u4").tobytes()
+        self[piece] = found = array("I", map(self.known.get, WORDS.findall(piece), repeat(0))).tobytes()
         return found
 
     def of_text(self, text: str) -> np.ndarray:
@@ -136,13 +138,8 @@ def encode(docs: DataFrame, rank_file: str, frequent: int = 400_000, text_col: s
     def others(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         numbers = WordNumbers(words.value)
         for batch in batches:
-            found = []
-            for key, text in zip(batch["_key"], batch["_text"]):
-                places = defaultdict(list)
-                for word, place in numbers.unknown(text):
-                    places[word].append(place)
-                found += [(key, word, at) for word, at in places.items()]
-            yield pd.DataFrame(found, columns=["key", "word", "places"])
+            yield pd.DataFrame([(key, word, place) for key, text in zip(batch["_key"], batch["_text"]) for word, place in numbers.unknown(text)],
+                               columns=["_key", "word", "place"])
 
     @F.pandas_udf("words binary, n int")
     def numbered(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -159,18 +156,20 @@ def encode(docs: DataFrame, rank_file: str, frequent: int = 400_000, text_col: s
             numbers = unpacked(content, n).astype(np.int64)
             missing = np.flatnonzero(numbers == 0)
             if at is not None:
-                numbers[np.concatenate([*at])] = -np.repeat(np.arange(1, len(own) + 1), [len(p) for p in at])
+                numbers[at] = -np.arange(1, len(own) + 1)
                 own_ids, own_ends = np.frombuffer(b"".join(own), "<u4"), np.cumsum([0, *map(len, own)]) // 4
             else:
                 own_ids, own_ends = known[:0], ends[:1]
             out.append(joined_ids(numbers, (known, ends), (own_ids, own_ends)).view("<i4"))
         return pd.Series(out)
 
-    owned = rows.select("_key", "_text").mapInPandas(others, "key long, word string, places array<int>").repartition("word").sortWithinPartitions("word")
-    rare = (encode_words(owned, encoding).dropDuplicates(["word", "key"]).groupBy(F.col("key").alias("_key"))
-            .agg(F.collect_list(F.struct("places", "ids")).alias("_rare")))
+    owned = rows.select("_key", "_text").mapInPandas(others, "_key long, word string, place int")
+    owned = owned.repartition("word").dropDuplicates(["word", "_key", "place"]).sortWithinPartitions("word")
+    # Dealt out before they are grouped: lists that are begun on either side of a shuffle take more room than the rows.
+    rare = (encode_words(owned, encoding).select("_key", "place", "ids").repartition("_key")
+            .groupBy("_key").agg(F.collect_list(F.struct("place", "ids")).alias("_rare")))
     return (rows.withColumn("_words", numbered("_text")).drop("_text").join(rare, "_key", "left")
-            .withColumn("token_ids", assembled("_words.words", "_words.n", "_rare.places", "_rare.ids")).drop("_key", "_words", "_rare"))
+            .withColumn("token_ids", assembled("_words.words", "_words.n", "_rare.place", "_rare.ids")).drop("_key", "_words", "_rare"))
 
 
 def decode(docs: DataFrame, rank_file: str, ids_col: str = "token_ids") -> DataFrame:
