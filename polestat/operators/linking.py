@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polestat.functions.text import is_blank, simple_slug, slugify
-from polestat.operators.joins import contains_join, join_small
+from polestat.operators.joins import contains_join
 
 # Slug values that stand for a missing key.
 EMPTY_SLUGS = ["", "nan"]
@@ -39,7 +39,7 @@ def all_sheet_slugs(cells: DataFrame) -> DataFrame:
 
 def link_sheets(links: DataFrame, cells: DataFrame) -> DataFrame:
     """Each link row with outcome 'no sheet' / 'sheet not in workbook' / 'matched'."""
-    sl = join_small(sheet_slugs(cells).withColumnRenamed("sheet", "matched_sheet"))
+    sl = sheet_slugs(cells).withColumnRenamed("sheet", "matched_sheet")
     l = links.withColumn("_key", slugify("sheet_name"))
     j = l.join(sl, l["_key"] == sl["slug"], "left")
     outcome = (F.when(is_blank("sheet_name"), "no sheet")
@@ -51,14 +51,14 @@ def link_sheets(links: DataFrame, cells: DataFrame) -> DataFrame:
 
 def link_sheets_exact(links: DataFrame, cells: DataFrame) -> DataFrame:
     """Each link row, ``found`` when its sheet name is byte for byte a sheet."""
-    sheets = join_small(cells.select(F.col("sheet").alias("_sheet")).distinct())
+    sheets = cells.select(F.col("sheet").alias("_sheet")).distinct()
     j = links.join(sheets, links["sheet_name"] == sheets["_sheet"], "left")
     return j.select("master_row", "sheet_name", F.col("_sheet").isNotNull().alias("found"))
 
 
 def matched_link_sheets(links: DataFrame, cells: DataFrame) -> DataFrame:
     """(link columns…, sheet) for every sheet whose slug equals the link's key."""
-    sl = join_small(all_sheet_slugs(cells))
+    sl = all_sheet_slugs(cells)
     l = links.filter(~is_blank("sheet_name")).withColumn("_key", slugify("sheet_name"))
     return l.join(sl, l["_key"] == sl["slug"]).drop("_key", "slug")
 
@@ -74,7 +74,7 @@ def links_or_all_sheets(links: DataFrame, cells: DataFrame) -> DataFrame:
 
 def site_rows_for_pole(links: DataFrame, cells: DataFrame, sites: DataFrame) -> DataFrame:
     """Canonical site rows of each linked pole via every sheet its link matches."""
-    m = join_small(matched_link_sheets(links, cells).select("master_row", "sheet").distinct())
+    m = matched_link_sheets(links, cells).select("master_row", "sheet").distinct()
     return (sites.join(m, "sheet")
             .select("master_row", "sheet", "row_idx", "dir_dec", "dir_inc", "vgp_lat", "vgp_lon")
             .distinct())
@@ -155,7 +155,7 @@ def link_outcomes(links: DataFrame, cells: DataFrame, pages: DataFrame) -> DataF
     lp = link_pages(links, pages).select("pole_id", "unit", F.col("page").alias("_page"))
     l = links.select("master_row", "pole_id", "unit", "sheet_name")
     key = slugify("sheet_name")
-    sl = join_small(sheet_slugs(cells).withColumnRenamed("sheet", "matched_sheet"))
+    sl = sheet_slugs(cells).withColumnRenamed("sheet", "matched_sheet")
     j = l.join(sl, key == sl["slug"], "left")
     j = _null_safe_join(j, lp, ["pole_id", "unit"])
     outcome = (F.when(is_blank("sheet_name"), "no sheet")

@@ -2,8 +2,7 @@
 
 The iteration runs for all sheets at once. Each pass is one hash aggregate of
 the VGP vectors against the current per-sheet mean (a table of one row per
-sheet, broadcast after a size check). The per-sheet state is checkpointed to
-the shared folder after each pass so the plan stays short; the VGP vectors are
+sheet). The per-sheet state is checkpointed to the shared folder after each pass so the plan stays short; the VGP vectors are
 checkpointed once and re-read by every pass.
 """
 
@@ -14,7 +13,6 @@ from pyspark.sql import functions as F
 
 from polestat.functions import geo
 from polestat.operators.fisher import fisher_from_sums
-from polestat.operators.joins import join_small
 from polestat.session import shared_dir
 
 # Upper bound on flip-and-recompute passes.
@@ -50,7 +48,7 @@ def unify_polarity(vgps: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
              .checkpoint(eager=True))
 
     for _ in range(max_passes):
-        j = v.join(join_small(state), "sheet")
+        j = v.join(state, "sheet")
         prev_side = F.when(F.col("first"), F.lit(False)).otherwise(_dot("px", "py", "pz") < 0)
         side = _dot("mx", "my", "mz") < 0
         sign = F.when(side, F.lit(-1.0)).otherwise(F.lit(1.0))

@@ -179,21 +179,17 @@ def terrane_component(terrane="terrane") -> F.Column:
     return F.when(pos > 0, F.trim(F.substring(t, pos + 1, 1 << 30))).otherwise(F.trim(t))
 
 
-def paleolatitude_by_terrane(poles: DataFrame, refs: DataFrame, default_terrane: str,
-                             max_ref_rows: int = 100_000) -> DataFrame:
+def paleolatitude_by_terrane(poles: DataFrame, refs: DataFrame, default_terrane: str) -> DataFrame:
     """Paleolatitude at the reference location of each pole's terrane component.
 
-    The reference table has one row per terrane; its size is checked before it
-    is broadcast, otherwise the lookup is a plain equi-join.
+    The reference table has one row per terrane. Spark broadcasts it if it is small enough.
     """
     r = refs.select(F.lower(F.trim("terrane")).alias("_key"), "ref_lat", "ref_lon")
-    n_refs = r.count()
-    r_side = F.broadcast(r) if n_refs <= max_ref_rows else r
     # The default terrane's location: scalar subqueries over its (unique) row.
     d = r.filter(F.col("_key") == default_terrane.lower())
     d_lat, d_lon = d.select(F.max("ref_lat")).scalar(), d.select(F.max("ref_lon")).scalar()
     p = poles.select("master_row", "p_lat", "p_long", terrane_component().alias("component"))
-    j = p.join(r_side, F.lower(p.component) == r_side["_key"], "left")
+    j = p.join(r, F.lower(p.component) == r["_key"], "left")
     rl = F.coalesce(F.col("ref_lat"), d_lat)
     ro = F.coalesce(F.col("ref_lon"), d_lon)
     pl = F.when(_has_pole(), geo.paleolatitude("p_lat", "p_long", rl, ro))

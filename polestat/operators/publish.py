@@ -23,8 +23,20 @@ SITE_HEADING = "<h2>Site-level data</h2>"
 FIGURE_ROOT = "../figures/site_level_examples/"
 FIGURE_FILES = {"direction": "direction_stereonet.png", "globe": "vgp_globe.png", "psv": "deenen_psv.png"}
 # Ids of the figure sections that are removed and re-added next to the data.
-FIGURE_SECTION_IDS = ["site-level-direction-scatter", "site-level-vgp-globe",
-                      "site-level-psv-envelope", "site-level-figures"]
+FIGURE_SECTION_IDS = ["site-level-direction-scatter", "site-level-vgp-distribution", "site-level-vgp-globe",
+                      "site-level-psv-deenen", "site-level-psv-envelope", "site-level-figures"]
+
+
+_HEADING = r"<h2>\s*Site-level data\s*</h2>"
+
+
+def _old_card(tag: str) -> str:
+    """A card of one element that starts with the site heading and holds no other card."""
+    return rf"<{tag}\b[^>]*>\s*{_HEADING}(?:[^<]++|<(?!/?(?:div|section)\b))*+</{tag}>"
+
+
+# What an old page has in place of the section: the heading's card, or the heading with the paragraph below it.
+OLD_HEADING = rf"\s*(?:{_old_card('section')}|{_old_card('div')}|{_HEADING}(?:\s*<p>[^<]*</p>)?)\s*"
 
 
 def section_pattern(section_id: str) -> str:
@@ -65,18 +77,16 @@ def upsert_section(pages: DataFrame, new_section: F.Column, figures: F.Column |
                    with_action: bool = False) -> DataFrame:
     """Put ``new_section`` into every page and move the figure cards next to it.
 
-    Order of tries: replace the existing section; else wrap a bare 'Site-level
-    data' heading; else insert before the last ``</main>``; else append. Old
+    Order of tries: replace the existing section; else put it in place of a
+    bare 'Site-level data' heading with its placeholder text; else insert
+    before the last ``</main>``; else append. Old
     figure sections are removed with the blank lines around them, so running
     the edit twice gives the same page.
     """
     html = F.col("html")
     sec_pat = section_pattern(SITE_SECTION_ID)
     replaced, had_section = _replace_first(html, sec_pat, new_section)
-    heading = r"(?is)^(.*?)" + r"\s*<h2>\s*Site-level data\s*</h2>\s*" + r"(.*)$"
-    has_heading = html.rlike(r"(?is)<h2>\s*Site-level data\s*</h2>")
-    wrapped = F.concat(F.regexp_extract(html, heading, 1), F.lit("\n"), new_section, F.lit("\n"),
-                       F.regexp_extract(html, heading, 2))
+    wrapped, has_heading = _replace_first(html, OLD_HEADING, F.concat(F.lit("\n"), new_section, F.lit("\n")))
     main_pat = r"(?is)^(.*)(</main>.*)$"
     has_main = html.rlike(r"(?i)</main>")
     inserted = F.concat(F.regexp_extract(html, main_pat, 1), new_section, F.lit("\n"),

@@ -10,7 +10,6 @@ from polestat.functions.text import html_escape, slugify
 from polestat.operators import linking as L
 from polestat.operators import publish as PU
 from polestat.operators import sites as S
-from polestat.operators.joins import join_small
 from polestat.operators.poles import age_fraction_join
 from polestat.operators.ranking import global_positions
 from polestat.sources.tables import read_table
@@ -143,7 +142,7 @@ def page_updates(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("sheet").alias("_owner_sheet"), F.col("html").alias("_table"))
     s = slugify("_owner_sheet")
     fig = PU.figure_cards(*[F.concat(F.lit(PU.FIGURE_ROOT), s, F.lit("/" + f)) for f in PU.FIGURE_FILES.values()])
-    work = (pages.join(join_small(owner), "page")
+    work = (pages.join(owner, "page")
             .join(tables, "_owner_sheet", "left")
             .withColumn("_section", PU.site_card(F.col("_owner_sheet"), F.col("_table")))
             .withColumn("_fig", fig))
@@ -175,7 +174,7 @@ def write_refreshed_pages(spark: SparkSession, base_dir: str, out_dir: str) -> d
     out = out_dir.rstrip("/")
     page_updates(spark, base_dir).write.mode("overwrite").parquet(f"{out}/_updates")
     u = spark.read.parquet(f"{out}/_updates")
-    u.filter(F.col("outcome") == "updated").select("page", "html").write.mode("overwrite").parquet(
+    u.filter(F.col("outcome") == "updated").select("page", "html").dropDuplicates(["page"]).write.mode("overwrite").parquet(
         f"{out}/pages")
     u.drop("html").write.mode("overwrite").parquet(f"{out}/report")
     return {"pages": f"{out}/pages", "report": f"{out}/report"}

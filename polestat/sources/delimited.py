@@ -4,8 +4,9 @@ The file is read by Spark's CSV reader once the dialect is known. The dialect
 comes from the data: the encoding is UTF-8 unless some line is not valid
 UTF-8 (an aggregate over all lines, computed on the executors), and the
 separator is the first candidate that splits the header line into enough
-fields. Lines with more fields than the header are dropped, shorter lines are
-padded with nulls.
+fields. A quote inside a quoted cell is written twice, and a cell may hold line
+breaks. Shorter lines are padded with nulls. Lines with more fields than the
+header cannot be placed; ``read_with_rejects`` returns them with the reason.
 
 The parsed text, with Spark's corrupt-record column that marks short and long
 lines, is written once as Parquet to a new folder under the shared folder
@@ -28,6 +29,10 @@ from polestat.session import new_run_dir
 # Candidate separators in order of preference, and the encodings tried.
 DEFAULT_SEPARATORS = (";", ",", "\t")
 FALLBACK_ENCODING = "ISO-8859-1"
+# Files that are not UTF-8 mostly come from Windows. Its code page differs from Latin-1 in these characters only.
+WINDOWS_CODES = [b for b in range(0x80, 0xA0) if b not in (0x81, 0x8D, 0x8F, 0x90, 0x9D)]
+LATIN_CONTROLS = "".join(map(chr, WINDOWS_CODES))
+WINDOWS_CHARACTERS = bytes(WINDOWS_CODES).decode("cp1252")
 BOM = "﻿"
 _CORRUPT = "_corrupt_record"
 
@@ -65,18 +70,35 @@ def _field_count(line: F.Column, sep: str) -> F.Column:
     return F.size(F.split(unquoted, "\\" + sep if sep in ".|^$*+?()[]{}\\" else sep, -1))
 
 
-def read_delimited(spark: SparkSession, path: str, separators=DEFAULT_SEPARATORS, min_cols: int = 4,
-                   encoding: str | None = None) -> DataFrame:
-    """All-text DataFrame of a delimited file (or folder of files) with its header names."""
+def _breaks_inside_quotes(spark: SparkSession, path: str, encoding: str) -> bool:
+    """Whether a line has an odd number of quotes, so that a quoted cell goes on in the next line."""
+    lines = spark.read.option("encoding", encoding).text(path)
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not lines.filter(quotes % 2 == 1).isEmpty()
+
+
+def read_with_rejects(spark: SparkSession, path: str, separators=DEFAULT_SEPARATORS, min_cols: int = 4,
+                      encoding: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """All-text rows of a delimited file (or folder of files), and its rejected lines as (line, reason)."""
     enc = encoding or detect_encoding(spark, path)
     sep, names = choose_separator(header_line(spark, path, enc), separators, min_cols)
     cols = [n if n else f"_c{i}" for i, n in enumerate(names)]
     schema = ", ".join(f"`{c.replace('`', '``')}` string" for c in cols) + f", {_CORRUPT} string"
     df = (spark.read.option("header", True).option("sep", sep).option("encoding", enc)
           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", _CORRUPT)
-          .option("multiLine", False).schema(schema).csv(path))
+          .option("quote", '"').option("escape", '"').option("multiLine", _breaks_inside_quotes(spark, path, enc))
+          .schema(schema).csv(path))
+    if enc == FALLBACK_ENCODING:
+        df = df.select(*[F.translate(F.col(f"`{c}`"), LATIN_CONTROLS, WINDOWS_CHARACTERS).alias(c) for c in df.columns])
     staged = new_run_dir(spark, "delimited")
     df.write.parquet(staged)
     df = spark.read.parquet(staged)
     too_long = F.col(_CORRUPT).isNotNull() & (_field_count(F.col(_CORRUPT), sep) > len(cols))
-    return df.filter(~too_long).drop(_CORRUPT)
+    rejected = df.filter(too_long).select(F.col(_CORRUPT).alias("line"), F.lit("more fields than the header").alias("reason"))
+    return df.filter(~too_long).drop(_CORRUPT), rejected
+
+
+def read_delimited(spark: SparkSession, path: str, separators=DEFAULT_SEPARATORS, min_cols: int = 4,
+                   encoding: str | None = None) -> DataFrame:
+    """The rows of ``read_with_rejects``."""
+    return read_with_rejects(spark, path, separators, min_cols, encoding)[0]
