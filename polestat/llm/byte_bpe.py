@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from array import array
 from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
@@ -10,18 +9,16 @@ from itertools import repeat
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from polestat.llm.vocabulary import PATTERN, pieces, read_ranks
+from polestat.llm.vocabulary import pre_tokens, ranges, read_ranks
 
-WORDS = regex.compile(PATTERN)
 # Longer words are never kept as frequent ones, which bounds the bytes that are sent to every task.
 FREQUENT_LENGTH = 64
-# Different pieces of text that a task remembers.
-REMEMBERED = 300_000
+# Different words that a task counts before it reports them.
+COUNTED = 1_000_000
 
 
 def frequent_words(texts: DataFrame, n: int) -> DataFrame:
@@ -29,21 +26,14 @@ def frequent_words(texts: DataFrame, n: int) -> DataFrame:
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter[str] = Counter()
-
-        def words() -> pd.DataFrame:
-            found: Counter[str] = Counter()
-            for piece, times in seen.items():
-                for word in WORDS.findall(piece):
-                    found[word] += times
-            seen.clear()
-            return pd.DataFrame(found.most_common(n // 4), columns=["word", "n"])
-
         for batch in batches:
-            for text in batch["text"]:
-                seen.update(pieces(text))
-            if len(seen) > REMEMBERED:
-                yield words()
-        yield words()
+            words, of_text = pre_tokens(batch["text"].tolist())
+            for word, times in zip(words, np.bincount(np.concatenate(of_text), minlength=len(words)).tolist()):
+                seen[word] += times
+            if len(seen) > COUNTED:
+                yield pd.DataFrame(seen.most_common(n // 4), columns=["word", "n"])
+                seen.clear()
+        yield pd.DataFrame(seen.most_common(n // 4), columns=["word", "n"])
 
     found = texts.mapInPandas(counted, "word string, n long").where(F.length("word") <= FREQUENT_LENGTH)
     return found.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(n).select("word")
@@ -61,33 +51,6 @@ def encode_words(words: DataFrame, encoding: tiktoken.Encoding) -> DataFrame:
     return words.mapInPandas(coded, f"{fields}, ids binary")
 
 
-class WordNumbers(dict):
-    """The numbers of the pre-tokens of each piece of text, as raw bytes: places in the list of known words, from 1; else 0."""
-
-    def __init__(self, words: pa.ChunkedArray) -> None:
-        super().__init__()
-        self.known = dict(zip(words.to_pylist(), range(1, len(words) + 1)))
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[piece] = found = array("I", map(self.known.get, WORDS.findall(piece), repeat(0))).tobytes()
-        return found
-
-    def of_text(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, pieces(text))), "<u4")
-
-    def unknown(self, text: str) -> Iterator[tuple[str, int]]:
-        """The unknown words of a text with their places among its pre-tokens."""
-        cut = pieces(text)
-        parts = [*map(self.__getitem__, cut)]
-        places = np.flatnonzero(np.frombuffer(b"".join(parts), "<u4") == 0)
-        if len(places):
-            ends = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts))) // 4
-            for place, at in zip(places.tolist(), np.searchsorted(ends, places, "right").tolist()):
-                yield WORDS.findall(cut[at])[place - int(ends[at])], place
-
-
 def packed(numbers: np.ndarray) -> bytes:
     """Word numbers as compressed bytes: all lowest bytes first, then the next higher ones."""
     return pa.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
@@ -104,12 +67,12 @@ def joined_ids(numbers: np.ndarray, known: tuple[np.ndarray, np.ndarray], own: t
     Positive numbers are words of the known table, negative ones of the text's own.
     """
     is_own = numbers < 0
-    sizes, first = np.zeros(len(numbers), np.int64), np.zeros(len(numbers), np.int64)
+    first, last = np.zeros(len(numbers), np.int64), np.zeros(len(numbers), np.int64)
     for mask, (_, ends) in ((~is_own, known), (is_own, own)):
         at = np.abs(numbers[mask])
-        first[mask], sizes[mask] = ends[at - 1], ends[at] - ends[at - 1]
-    places = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
-    from_own = np.repeat(is_own, sizes)
+        first[mask], last[mask] = ends[at - 1], ends[at]
+    places = ranges(first, last)
+    from_own = np.repeat(is_own, last - first)
     found = np.empty(len(places), "<u4")
     for mask, (ids, _) in ((~from_own, known), (from_own, own)):
         found[mask] = ids[places[mask]]
@@ -135,18 +98,27 @@ def encode(docs: DataFrame, rank_file: str, frequent: int = 400_000, text_col: s
     table = docs.sparkSession.sparkContext.broadcast(
         (np.frombuffer(b"".join(coded), "<u4"), np.cumsum([0, *map(len, coded)]) // 4))
 
+    def numbers_of(found: list[str], known: dict[str, int]) -> np.ndarray:
+        """The words' places in the list of frequent ones, from 1; 0 for others."""
+        return np.fromiter(map(known.get, found, repeat(0)), "<u4", len(found))
+
     def others(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        numbers = WordNumbers(words.value)
+        known = dict(zip(words.value.to_pylist(), range(1, len(words.value) + 1)))
         for batch in batches:
-            yield pd.DataFrame([(key, word, place) for key, text in zip(batch["_key"], batch["_text"]) for word, place in numbers.unknown(text)],
-                               columns=["_key", "word", "place"])
+            found, of_text = pre_tokens(batch["_text"].tolist())
+            unknown = numbers_of(found, known) == 0
+            places = [np.flatnonzero(unknown[at]) for at in of_text]
+            yield pd.DataFrame({"_key": np.repeat(batch["_key"].to_numpy(), [*map(len, places)]),
+                                "word": np.array([found[i] for at, own in zip(of_text, places) for i in at[own].tolist()], object),
+                                "place": np.concatenate(places)})
 
     @F.pandas_udf("words binary, n int")
     def numbered(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        numbers = WordNumbers(words.value)
+        known = dict(zip(words.value.to_pylist(), range(1, len(words.value) + 1)))
         for texts in batches:
-            found = [*map(numbers.of_text, texts)]
-            yield pd.DataFrame({"words": map(packed, found), "n": map(len, found)})
+            found, of_text = pre_tokens(texts.tolist())
+            numbers = numbers_of(found, known)
+            yield pd.DataFrame({"words": [packed(numbers[at]) for at in of_text], "n": [*map(len, of_text)]})
 
     @F.pandas_udf("array<int>")
     def assembled(contents: pd.Series, sizes: pd.Series, places: pd.Series, ids: pd.Series) -> pd.Series:

@@ -13,9 +13,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from polestat.llm.vocabulary import PATTERN, pieces, read_tokenizer
+from polestat.llm.vocabulary import PRE_TOKENS, pieces, read_tokenizer
 
-WORDS = regex.compile(PATTERN)
 LONG_CONTRACTIONS = {"'re", "'ve", "'ll"}
 BLANKS = regex.compile(r"\s{2,}(?=\S)")
 
@@ -71,7 +70,7 @@ class PrefixCounts(dict):
     def of_piece(self, piece: str) -> np.ndarray:
         """Counts of the prefixes of a piece, by characters."""
         parts, total = [np.zeros(0, np.int64)], 0
-        for word in WORDS.findall(piece):
+        for word in PRE_TOKENS.findall(piece):
             counts = self.of_word(word)
             if word in LONG_CONTRACTIONS:  # cut short, it is an apostrophe and a letter
                 counts[1] = 2

@@ -7,12 +7,19 @@ import json
 import re
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 import tiktoken
 
 # The split pattern of byte-level tokenizers of the GPT-2 family.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+PRE_TOKENS = regex.compile(PATTERN)
 # A blank beside a space, or a space at the end. Texts are cut at no space that touches another blank.
 BLANK_RUN = re.compile(r"\s | (?!\S)")
+BLANK = r"[\t-\r\x1c- \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+ARROW_BLANK_RUN = f"{BLANK} | {BLANK}| $"
 BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
 
 
@@ -61,3 +68,36 @@ def pieces(text: str) -> list[str]:
         return BETWEEN_WORDS.split(text)
     first, *rest = text.split(" ")
     return [first, *[f" {word}" for word in rest]]
+
+
+def pre_tokens(texts: list[str]) -> tuple[list[str], list[np.ndarray]]:
+    """Pre-tokens of many texts: a list that holds them, and for each text the places of its own in that list, in order.
+
+    The texts are cut at spaces, and each different piece is split only once.
+    """
+    array = pa.array(texts, pa.large_string())
+    odd = pc.match_substring_regex(array, ARROW_BLANK_RUN).to_numpy(zero_copy_only=False).astype(bool)
+    cut = pc.split_pattern(array.filter(pa.array(~odd)), " ")
+    words, starts = cut.flatten(), cut.offsets.to_numpy()[:-1]
+    later, first = words.dictionary_encode(), words.take(pa.array(starts)).dictionary_encode()
+    codes = later.indices.to_numpy().astype(np.int64)
+    codes[starts] = len(later.dictionary) + first.indices.to_numpy()
+    distinct = [*(f" {word}" for word in later.dictionary.to_pylist()), *first.dictionary.to_pylist()]
+    plain = iter(np.split(codes, starts[1:]))
+    of_text = []
+    for text, is_odd in zip(texts, odd):
+        if is_odd:
+            cut_text = pieces(text)
+            of_text.append(np.arange(len(distinct), len(distinct) + len(cut_text)))
+            distinct += cut_text
+        else:
+            of_text.append(next(plain))
+    split = [PRE_TOKENS.findall(piece) for piece in distinct]
+    ends = np.cumsum([0, *map(len, split)])
+    return [word for words in split for word in words], [ranges(ends[at], ends[at + 1]) for at in of_text]
+
+
+def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The whole numbers from each start up to its end, one range after the other."""
+    sizes = ends - starts
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
