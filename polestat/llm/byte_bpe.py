@@ -17,8 +17,9 @@ from polestat.llm.vocabulary import pre_tokens, ranges, read_ranks
 
 # Longer words are never kept as frequent ones, which bounds the bytes that are sent to every task.
 FREQUENT_LENGTH = 64
-# Different words that a task counts before it reports them.
-COUNTED = 1_000_000
+# Different words that a task counts before it reports them, and texts that it cuts into words at a time.
+COUNTED = 400_000
+CUT_TEXTS = 2000
 
 
 def frequent_words(texts: DataFrame, n: int) -> DataFrame:
@@ -26,8 +27,8 @@ def frequent_words(texts: DataFrame, n: int) -> DataFrame:
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter[str] = Counter()
-        for batch in batches:
-            words, of_text = pre_tokens(batch["text"].tolist())
+        for texts in (batch["text"].iloc[at:at + CUT_TEXTS] for batch in batches for at in range(0, len(batch), CUT_TEXTS)):
+            words, of_text = pre_tokens(texts.tolist())
             for word, times in zip(words, np.bincount(np.concatenate(of_text), minlength=len(words)).tolist()):
                 seen[word] += times
             if len(seen) > COUNTED:
@@ -104,7 +105,7 @@ def encode(docs: DataFrame, rank_file: str, frequent: int = 400_000, text_col: s
 
     def others(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = dict(zip(words.value.to_pylist(), range(1, len(words.value) + 1)))
-        for batch in batches:
+        for batch in (batch.iloc[at:at + CUT_TEXTS] for batch in batches for at in range(0, len(batch), CUT_TEXTS)):
             found, of_text = pre_tokens(batch["_text"].tolist())
             unknown = numbers_of(found, known) == 0
             places = [np.flatnonzero(unknown[at]) for at in of_text]
@@ -116,9 +117,12 @@ def encode(docs: DataFrame, rank_file: str, frequent: int = 400_000, text_col: s
     def numbered(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = dict(zip(words.value.to_pylist(), range(1, len(words.value) + 1)))
         for texts in batches:
-            found, of_text = pre_tokens(texts.tolist())
-            numbers = numbers_of(found, known)
-            yield pd.DataFrame({"words": [packed(numbers[at]) for at in of_text], "n": [*map(len, of_text)]})
+            rows = []
+            for start in range(0, len(texts), CUT_TEXTS):
+                found, of_text = pre_tokens(texts.iloc[start:start + CUT_TEXTS].tolist())
+                numbers = numbers_of(found, known)
+                rows += [(packed(numbers[at]), len(at)) for at in of_text]
+            yield pd.DataFrame(rows, columns=["words", "n"])
 
     @F.pandas_udf("array<int>")
     def assembled(contents: pd.Series, sizes: pd.Series, places: pd.Series, ids: pd.Series) -> pd.Series:
