@@ -83,8 +83,8 @@ def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """The toxicity of every text, learned from three of four folds of the labelled documents."""
     docs = table(spark, base_dir, "documents").select("doc_id", "text", F.coalesce(fold("doc_id", 4) == 2, F.lit(False)).alias("held_out"))
-    labelled = docs.where("not held_out").join(table(spark, base_dir, "labels").select("doc_id", "toxic"), "doc_id")
-    return toxicity.score_toxicity(docs, toxicity.fit_lexicon(labelled)).select("doc_id", "held_out", "score", "predicted")
+    labels = table(spark, base_dir, "labels").where(fold("doc_id", 4) != 2)
+    return toxicity.score_toxicity(docs, toxicity.fit_lexicon(docs, labels)).select("doc_id", "held_out", "score", "predicted")
 
 
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:

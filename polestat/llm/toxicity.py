@@ -115,8 +115,8 @@ def find_exceptions(texts: Iterable[tuple[str, int]], words: ahocorasick.Automat
     return sorted(p for p, n in seen[0].items() if n >= least and seen[1][p] <= n / 20)
 
 
-def fit_lexicon(docs: DataFrame, sample_rows: int = 20_000, toxic_col: str = "toxic", id_col: str = "doc_id", text_col: str = "text") -> Lexicon:
-    """Learn a lexicon from the rows of ``docs`` that have a text and a label (1 toxic, 0 not).
+def fit_lexicon(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, toxic_col: str = "toxic", id_col: str = "doc_id", text_col: str = "text") -> Lexicon:
+    """Learn a lexicon from the texts of ``docs`` that have a label (1 toxic, 0 not) in ``labels``, by id.
 
     It is fitted on about ``sample_rows`` rows, chosen by a hash of the id, a
     quarter of them toxic if there are so many. Exact copies count once. Two
@@ -124,13 +124,15 @@ def fit_lexicon(docs: DataFrame, sample_rows: int = 20_000, toxic_col: str = "to
     drawn towards zero where few texts hold it. The rest gives the exceptions and the
     density that separates the labels.
     """
-    rows = docs.where(F.col(text_col).isNotNull() & F.col(toxic_col).isin(0, 1)).select(
-        F.col(text_col).alias("text"), F.col(toxic_col).alias("toxic"), F.xxhash64(F.col(id_col), F.lit("sample")).alias("at"))
+    rows = labels.where(F.col(toxic_col).isin(0, 1)).select(
+        F.col(id_col).alias("id"), F.col(toxic_col).alias("toxic"), F.xxhash64(F.col(id_col), F.lit("sample")).alias("at"))
     n = Counter({r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()})
     if not n[0] or not n[1]:
         return Lexicon({}, [], 1.0)
     share = F.when(F.col("toxic") == 1, sample_rows / 4 / n[1]).otherwise(sample_rows * 3 / 4 / n[0])
-    sample = rows.where(F.pmod("at", F.lit(1 << 20)) < share * (1 << 20)).groupBy("text").agg(F.max("toxic").alias("toxic"))
+    chosen = F.broadcast(rows.where(F.pmod("at", F.lit(1 << 20)) < share * (1 << 20)).select("id", "toxic"))
+    texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    sample = texts.join(chosen, "id").groupBy("text").agg(F.max("toxic").alias("toxic"))
     sample = sample.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(3))).persist()
     sizes = {(r["part"] > 0, r["toxic"]): r["count"] for r in sample.groupBy((F.col("part") > 0).alias("part"), "toxic").count().collect()}
     toxic = count_stems(sample.where("part > 0 and toxic = 1"))

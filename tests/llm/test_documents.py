@@ -91,7 +91,8 @@ def test_toxicity_sees_through_disguises(spark):
     rng = np.random.default_rng(2)
     plain = [f"w{i:03d}ord" for i in range(200)]
     rows = [(i, " ".join([*rng.choice(plain, 20), "grumblehead"][i % 2 == 0:]) if i % 2 else " ".join(rng.choice(plain, 20)), i % 2) for i in range(400)]
-    lexicon = toxicity.fit_lexicon(spark.createDataFrame([*rows, (None, None, None)], "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame([*rows, (None, None, None)], "doc_id long, text string, toxic int")
+    lexicon = toxicity.fit_lexicon(labelled.drop("toxic"), labelled.drop("text"))
     tests = ["You GRUMBLEHEAD there", "you grumb1eh3ad", "you grumblеhеad", "w001ord w002ord", "", None]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(tests)], "doc_id long, text string")
     assert [r["predicted"] for r in toxicity.score_toxicity(docs, lexicon).orderBy("doc_id").collect()] == [1, 1, 1, 0, 0, 0]
