@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,25 +17,30 @@ from polestat.llm.vocabulary import pre_tokens, ranges, read_ranks
 # Longer words are never kept as frequent ones, which bounds the bytes that are sent to every task.
 FREQUENT_LENGTH = 64
 # Different words that a task counts before it reports them, and texts that it cuts into words at a time.
-COUNTED = 400_000
+COUNTED = 1_000_000
 CUT_TEXTS = 2000
 
 
 def frequent_words(texts: DataFrame, n: int) -> DataFrame:
     """The ``n`` most frequent pre-tokens. Every task counts all of its texts and reports its own most frequent ones."""
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter[str] = Counter()
-        for texts in (batch["text"].iloc[at:at + CUT_TEXTS] for batch in batches for at in range(0, len(batch), CUT_TEXTS)):
-            words, of_text = pre_tokens(texts.tolist())
-            for word, times in zip(words, np.bincount(np.concatenate(of_text), minlength=len(words)).tolist()):
-                seen[word] += times
+    def most_frequent(seen: pa.Table) -> pa.RecordBatch:
+        top = seen.sort_by([("n", "descending")]).slice(0, max(1, n // 4)).combine_chunks()
+        return pa.record_batch({"word": pc.cast(top["word"], pa.string()).combine_chunks(), "n": top["n"].combine_chunks()})
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nothing = seen = pa.table({"word": pa.array([], pa.large_string()), "n": pa.array([], pa.int64())})
+        for texts in (batch["text"].slice(at, CUT_TEXTS) for batch in batches for at in range(0, len(batch), CUT_TEXTS)):
+            words, places, _ = pre_tokens(texts)
+            new = pa.table({"word": words, "n": np.bincount(places, minlength=len(words)).astype(np.int64)})
+            seen = pa.concat_tables([seen, new]).group_by("word").aggregate([("n", "sum")]).select(["word", "n_sum"]).rename_columns(["word", "n"])
             if len(seen) > COUNTED:
-                yield pd.DataFrame(seen.most_common(n // 4), columns=["word", "n"])
-                seen.clear()
-        yield pd.DataFrame(seen.most_common(n // 4), columns=["word", "n"])
+                yield most_frequent(seen)
+                seen = nothing
+        if len(seen):
+            yield most_frequent(seen)
 
-    found = texts.mapInPandas(counted, "word string, n long").where(F.length("word") <= FREQUENT_LENGTH)
+    found = texts.mapInArrow(counted, "word string, n long").where(F.length("word") <= FREQUENT_LENGTH)
     return found.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(n).select("word")
 
 
@@ -94,35 +98,34 @@ def encode(docs: DataFrame, rank_file: str, frequent: int = 400_000, text_col: s
     encoding = read_ranks(rank_file)
     rows = docs.withColumn("_text", F.coalesce(text_col, F.lit(""))).withColumn("_key", F.xxhash64("_text")).drop(text_col)
     common = encode_words(frequent_words(rows.select(F.col("_text").alias("text")), frequent), encoding).toArrow()
-    words = docs.sparkSession.sparkContext.broadcast(common["word"])
+    words = docs.sparkSession.sparkContext.broadcast(pa.concat_arrays([pa.array([], pa.large_string()), *common["word"].cast(pa.large_string()).chunks]))
     coded = common["ids"].to_pylist()
     table = docs.sparkSession.sparkContext.broadcast(
         (np.frombuffer(b"".join(coded), "<u4"), np.cumsum([0, *map(len, coded)]) // 4))
 
-    def numbers_of(found: list[str], known: dict[str, int]) -> np.ndarray:
+    def numbers_of(found: pa.Array) -> np.ndarray:
         """The words' places in the list of frequent ones, from 1; 0 for others."""
-        return np.fromiter(map(known.get, found, repeat(0)), "<u4", len(found))
-
-    def others(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = dict(zip(words.value.to_pylist(), range(1, len(words.value) + 1)))
-        for batch in (batch.iloc[at:at + CUT_TEXTS] for batch in batches for at in range(0, len(batch), CUT_TEXTS)):
-            found, of_text = pre_tokens(batch["_text"].tolist())
-            unknown = numbers_of(found, known) == 0
-            places = [np.flatnonzero(unknown[at]) for at in of_text]
-            yield pd.DataFrame({"_key": np.repeat(batch["_key"].to_numpy(), [*map(len, places)]),
-                                "word": np.array([found[i] for at, own in zip(of_text, places) for i in at[own].tolist()], object),
-                                "place": np.concatenate(places)})
-
-    @F.pandas_udf("words binary, n int")
-    def numbered(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known = dict(zip(words.value.to_pylist(), range(1, len(words.value) + 1)))
-        for texts in batches:
-            rows = []
-            for start in range(0, len(texts), CUT_TEXTS):
-                found, of_text = pre_tokens(texts.iloc[start:start + CUT_TEXTS].tolist())
-                numbers = numbers_of(found, known)
-                rows += [(packed(numbers[at]), len(at)) for at in of_text]
-            yield pd.DataFrame(rows, columns=["words", "n"])
+        at = pc.index_in(found, value_set=words.value)
+        return pc.fill_null(pc.add(at, 1), 0).to_numpy(zero_copy_only=False).astype("<u4")
+
+    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (batch.slice(at, CUT_TEXTS) for batch in batches for at in range(0, len(batch), CUT_TEXTS)):
+            found, places, sizes = pre_tokens(batch["_text"])
+            unknown = np.flatnonzero(numbers_of(found)[places] == 0)
+            ends = np.cumsum(sizes)
+            text = np.searchsorted(ends, unknown, "right")
+            yield pa.record_batch({"_key": batch["_key"].take(pa.array(text)), "word": found.take(pa.array(places[unknown])).cast(pa.string()),
+                                   "place": pa.array(unknown - (ends - sizes)[text], pa.int32())})
+
+    @F.arrow_udf("struct<words:binary,n:int>")
+    def numbered(texts: pa.Array) -> pa.Array:
+        contents, counts = [], []
+        for at in range(0, len(texts), CUT_TEXTS):
+            found, places, sizes = pre_tokens(texts.slice(at, CUT_TEXTS))
+            contents += map(packed, np.split(numbers_of(found)[places], np.cumsum(sizes)[:-1]))
+            counts.append(sizes)
+        return pa.StructArray.from_arrays([pa.array(contents, pa.binary()), pa.array(np.concatenate([np.zeros(0, np.int64), *counts]), pa.int32())],
+                                          ["words", "n"])
 
     @F.pandas_udf("array<int>")
     def assembled(contents: pd.Series, sizes: pd.Series, places: pd.Series, ids: pd.Series) -> pd.Series:
@@ -139,7 +142,7 @@ def encode(docs: DataFrame, rank_file: str, frequent: int = 400_000, text_col: s
             out.append(joined_ids(numbers, (known, ends), (own_ids, own_ends)).view("<i4"))
         return pd.Series(out)
 
-    owned = rows.select("_key", "_text").mapInPandas(others, "_key long, word string, place int")
+    owned = rows.select("_key", "_text").mapInArrow(others, "_key long, word string, place int")
     owned = owned.repartition("word").dropDuplicates(["word", "_key", "place"]).sortWithinPartitions("word")
     # Dealt out before they are grouped: lists that are begun on either side of a shuffle take more room than the rows.
     rare = (encode_words(owned, encoding).select("_key", "place", "ids").repartition("_key")

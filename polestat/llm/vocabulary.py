@@ -20,6 +20,8 @@ PRE_TOKENS = regex.compile(PATTERN)
 BLANK_RUN = re.compile(r"\s | (?!\S)")
 BLANK = r"[\t-\r\x1c- \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 ARROW_BLANK_RUN = f"{BLANK} | {BLANK}| $"
+# Letters up to U+024F with or without a space before them: a pre-token as it stands.
+LATIN_WORD = r"^ ?[A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{24f}]+\z"
 BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
 
 
@@ -70,31 +72,44 @@ def pieces(text: str) -> list[str]:
     return [first, *[f" {word}" for word in rest]]
 
 
-def pre_tokens(texts: list[str]) -> tuple[list[str], list[np.ndarray]]:
-    """Pre-tokens of many texts: a list that holds them, and for each text the places of its own in that list, in order.
+def pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Pre-tokens of many texts: an array that holds them, the places in it of all texts' pre-tokens in order, and each text's number of them.
 
-    The texts are cut at spaces, and each different piece is split only once.
+    The texts are cut at spaces. Of the different pieces, only those that are
+    more than a Latin word are split by ``PATTERN``, each once. Null texts are empty.
     """
-    array = pa.array(texts, pa.large_string())
-    odd = pc.match_substring_regex(array, ARROW_BLANK_RUN).to_numpy(zero_copy_only=False).astype(bool)
-    cut = pc.split_pattern(array.filter(pa.array(~odd)), " ")
-    words, starts = cut.flatten(), cut.offsets.to_numpy()[:-1]
-    later, first = words.dictionary_encode(), words.take(pa.array(starts)).dictionary_encode()
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    odd = pc.match_substring_regex(texts, ARROW_BLANK_RUN).to_numpy(zero_copy_only=False).astype(bool)
+    # Texts with runs of blanks follow the others.
+    own = [pieces(text) for text in texts.filter(pa.array(odd)).to_pylist()]
+    cut = pc.split_pattern(texts.filter(pa.array(~odd)), " ")
+    words, starts = cut.flatten(), cut.offsets.to_numpy()
+    starts = starts - starts[0]
+    later, first = words.dictionary_encode(), words.take(pa.array(starts[:-1])).dictionary_encode()
+    more = pa.array([piece for cut_text in own for piece in cut_text], pa.large_string())
+    space, nothing = (pa.scalar(s, pa.large_string()) for s in (" ", ""))
+    distinct = pa.concat_arrays([pc.binary_join_element_wise(space, later.dictionary, nothing), first.dictionary, more])
     codes = later.indices.to_numpy().astype(np.int64)
-    codes[starts] = len(later.dictionary) + first.indices.to_numpy()
-    distinct = [*(f" {word}" for word in later.dictionary.to_pylist()), *first.dictionary.to_pylist()]
-    plain = iter(np.split(codes, starts[1:]))
-    of_text = []
-    for text, is_odd in zip(texts, odd):
-        if is_odd:
-            cut_text = pieces(text)
-            of_text.append(np.arange(len(distinct), len(distinct) + len(cut_text)))
-            distinct += cut_text
-        else:
-            of_text.append(next(plain))
-    split = [PRE_TOKENS.findall(piece) for piece in distinct]
-    ends = np.cumsum([0, *map(len, split)])
-    return [word for words in split for word in words], [ranges(ends[at], ends[at + 1]) for at in of_text]
+    codes[starts[:-1]] = len(later.dictionary) + first.indices.to_numpy()
+    codes = np.concatenate([codes, np.arange(len(distinct) - len(more), len(distinct))])
+
+    whole = pc.match_substring_regex(distinct, LATIN_WORD)
+    is_whole = whole.to_numpy(zero_copy_only=False).astype(bool)
+    split = [PRE_TOKENS.findall(piece) for piece in distinct.filter(pc.invert(whole)).to_pylist()]
+    found = pa.concat_arrays([distinct.filter(whole), pa.array([word for words in split for word in words], pa.large_string())])
+    sizes = np.ones(len(distinct), np.int64)
+    sizes[~is_whole] = [*map(len, split)]
+    order = np.concatenate([np.flatnonzero(is_whole), np.flatnonzero(~is_whole)])
+    begin = np.empty(len(distinct), np.int64)
+    begin[order] = np.cumsum(sizes[order]) - sizes[order]
+
+    ends = np.cumsum([0, *np.diff(starts), *map(len, own)])
+    before = np.concatenate([[0], np.cumsum(sizes[codes])])[ends]
+    places = ranges(begin[codes], begin[codes] + sizes[codes])
+    if not odd.any():
+        return found, places, np.diff(before)
+    position = np.argsort(np.concatenate([np.flatnonzero(~odd), np.flatnonzero(odd)]))
+    return found, places[ranges(before[:-1][position], before[1:][position])], np.diff(before)[position]
 
 
 def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
