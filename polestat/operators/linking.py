@@ -76,8 +76,7 @@ def site_rows_for_pole(links: DataFrame, cells: DataFrame, sites: DataFrame) ->
     """Canonical site rows of each linked pole via every sheet its link matches."""
     m = matched_link_sheets(links, cells).select("master_row", "sheet").distinct()
     return (sites.join(m, "sheet")
-            .select("master_row", "sheet", "row_idx", "dir_dec", "dir_inc", "vgp_lat", "vgp_lon")
-            .distinct())
+            .select("master_row", "sheet", "row_idx", "dir_dec", "dir_inc", "vgp_lat", "vgp_lon"))
 
 
 def _first_page(targets: DataFrame, key: list[str], pages: DataFrame) -> DataFrame:
