@@ -41,7 +41,7 @@ OLD_HEADING = rf"\s*(?:{_old_card('section')}|{_old_card('div')}|{_HEADING}(?:\s
 
 def section_pattern(section_id: str) -> str:
     """First ``<section …id="ID"…>`` up to the nearest ``</section>``, any case, across lines."""
-    return r"<section[^>]*id=[\"']" + section_id + r"[\"'][^>]*>.*?</section>"
+    return rf"""<section[^>]*id=(?:"{section_id}"|'{section_id}')[^>]*>.*?</section>"""
 
 
 def _replace_first(html: F.Column, pattern: str, new_text: F.Column) -> tuple[F.Column, F.Column]:
