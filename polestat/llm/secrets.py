@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from polestat.llm.copies import copy_groups, copy_keys
 from polestat.llm.tables import stored
 
 
@@ -26,6 +27,9 @@ KINDS = (
 )
 # Long unnamed strings of letters and digits. They count as secrets only if few owners use them.
 UNNAMED = Kind("unnamed", r"(?<![A-Za-z0-9_+=-])[A-Za-z0-9_+=-]{24,}", 0, 24)
+# Credentials are shared within teams, and leaked ones are quoted; those of manuals stand in far more places.
+# A live credential left in a text does more harm than a masked example, so the limit is high.
+LIVE_OWNERS = 10
 CANDIDATE = "struct<start:int,end:int,rank:int,kind:string,value:string>"
 
 
@@ -55,34 +59,41 @@ def with_candidates(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with ``candidates``: spans of all kinds by start, then kind. Null and empty texts have none.
 
     Matches of one kind do not overlap; those of different kinds may. Unnamed
-    strings are left out where a named kind covers them.
+    strings are left out where a named kind covers them. ``copy_keys`` tells
+    copies of one document; it is null for rows without candidates.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     out = docs.withColumns({"_named": F.concat(*(matches(text, k, i) for i, k in enumerate(KINDS))),
                             "_unnamed": matches(text, UNNAMED, len(KINDS))})
     apart = F.filter("_unnamed", lambda u: u["value"].rlike("[0-9]") & u["value"].rlike("[A-Za-z]")
                      & ~F.exists("_named", lambda s: (s["start"] < u["end"]) & (u["start"] < s["end"])))
-    return out.withColumn("candidates", F.array_sort(F.concat("_named", apart))).drop("_named", "_unnamed")
+    out = out.withColumn("candidates", F.array_sort(F.concat("_named", apart))).drop("_named", "_unnamed")
+    return out.withColumn("copy_keys", F.when(F.size("candidates") > 0, copy_keys(text)))
 
 
-def with_secrets(found: DataFrame, owner_col: str = "source", repository_col: str = "doc_id", live_owners: int = 1) -> DataFrame:
+def with_secrets(found: DataFrame, owner_col: str = "source", repository_col: str = "doc_id", live_owners: int = LIVE_OWNERS) -> DataFrame:
     """``found``, the result of ``with_candidates``, with ``secrets`` in place of ``candidates``.
 
-    The values are hashed and counted over the whole corpus by distinct owners
-    and repositories. One that more than ``live_owners`` owners use is a widely
-    copied example; the others look live. A secret is (start, end, rank, kind,
-    owners, repositories, live). Named kinds are always listed, unnamed strings
-    only if they look live. Rows without an owner or repository count as one
-    unknown owner or repository. Rows may repeat.
+    The values are hashed and counted over the whole corpus by independent
+    owners and by repositories. All copies of one document, edited ones too,
+    count as its first owner's, so a value does not turn into an example by
+    being copied along with its document. One that more than ``live_owners``
+    owners use is a widely copied example; the others look live. A secret is
+    (start, end, rank, kind, owners, repositories, live). Named kinds are always
+    listed, unnamed strings only if they look live. Rows without an owner or
+    repository count as one unknown owner or repository. Rows may repeat.
     """
     found = stored(found.withColumn("_row", F.monotonically_increasing_id()), "candidates")
-    used = found.where(F.size("candidates") > 0).select(
+    holders = found.where(F.size("candidates") > 0).select(
         "_row", F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"),
-        F.coalesce(F.col(repository_col).cast("string"), F.lit("")).alias("repository"), F.explode("candidates").alias("c"))
-    used = used.withColumn("hash", F.sha2("c.value", 256))
-    known = (used.select("hash", "owner", "repository").distinct()
-             .groupBy("hash", "owner").agg(F.count(F.lit(1)).alias("repositories"))
-             .groupBy("hash").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories")))
+        F.coalesce(F.col(repository_col).cast("string"), F.lit("")).alias("repository"), "candidates", "copy_keys",
+        F.xxhash64("copy_keys").alias("document"))
+    holders = stored(holders.join(copy_groups(holders), "document", "left").withColumn("component", F.coalesce("component", "document"))
+                     .drop("document", "copy_keys"), "holders")
+    first = holders.groupBy("component").agg(F.min("owner").alias("first_owner"))
+    used = (holders.join(first, "component").select("_row", "owner", "repository", "first_owner", F.explode("candidates").alias("c"))
+            .withColumn("hash", F.sha2("c.value", 256)))
+    known = used.groupBy("hash").agg(F.countDistinct("first_owner").alias("owners"), F.countDistinct("owner", "repository").alias("repositories"))
     known = stored(known, "owners")
     live = F.col("owners") <= live_owners
     judged = (used.join(known, "hash").where(live | (F.col("c.rank") < len(KINDS)))
@@ -91,7 +102,7 @@ def with_secrets(found: DataFrame, owner_col: str = "source", repository_col: st
     kind = judged.schema["secrets"].dataType
     without = found.where(F.size("candidates") == 0).withColumn("secrets", F.array().cast(kind))
     return (found.where(F.size("candidates") > 0).join(judged, "_row", "left").withColumn("secrets", F.coalesce("secrets", F.array().cast(kind)))
-            .unionByName(without).drop("_row", "candidates"))
+            .unionByName(without).drop("_row", "candidates", "copy_keys"))
 
 
 def masked(text: Column, secrets: Column, mask: str = "[secret]") -> Column:

@@ -65,15 +65,26 @@ def test_url_verdicts_follow_aliases(spark):
 def test_secrets_tell_live_ones_from_examples(spark):
     # Made-up credentials.
     example, live = "token = abcdefgh12345678", 'é password: "Zx81Zx81Zx81"'
-    docs = spark.createDataFrame([(1, example, "a"), (2, example, "b"), (3, live, "a"), (3, live, "a"), (4, None, None),
+    examples = [(100 + i, f"{example} as {i} of the guides says", f"guide {i}") for i in range(secrets.LIVE_OWNERS + 1)]
+    docs = spark.createDataFrame([*examples, (3, live, "a"), (3, live, "a"), (4, None, None),
                                   (5, f"x {'ab1' * 10}Z AKIA{'A1' * 8} secret=short", "c")], "doc_id long, text string, source string")
     found = secrets.with_secrets(secrets.with_candidates(docs))
     rows = found.withColumns({"masked": secrets.masked(F.col("text"), F.col("secrets")), "spans": secrets.span_text(F.col("secrets"))}).collect()
     assert Counter((r["doc_id"], r["masked"], r["spans"]) for r in rows) == Counter([
-        (1, example, "assign:0:24"), (2, example, "assign:0:24"), (3, 'é [secret]"', "assign:2:25"), (3, 'é [secret]"', "assign:2:25"),
+        *((i, text, "assign:0:24") for i, text, _ in examples), (3, 'é [secret]"', "assign:2:25"), (3, 'é [secret]"', "assign:2:25"),
         (4, None, ""), (5, "x [secret] [secret] secret=short", "unnamed:2:33,access:34:54")])
 
 
+def test_secrets_in_copies_of_a_document_stay_live(spark):
+    # Made-up credentials: one in edited copies of a document, one in two documents of their own.
+    words = [f"w{i}" for i in range(120)]
+    copies = [(i, " ".join([*words[:5 * i], "edited", *words[5 * i:], "token = abcdefgh12345678"]), f"site {i}") for i in range(20)]
+    docs = spark.createDataFrame([*copies, (50, "one api_key=Zx81Zx81Zx81 here", "a"), (51, "another text: api_key=Zx81Zx81Zx81", "b")],
+                                 "doc_id long, text string, source string")
+    found = secrets.with_secrets(secrets.with_candidates(docs)).select("doc_id", F.explode("secrets").alias("s")).select("doc_id", "s.*").collect()
+    assert {r["doc_id"]: (r["owners"], r["repositories"], r["live"]) for r in found} == {i: (1, 20, True) for i in range(20)} | {50: (2, 2, True), 51: (2, 2, True)}
+
+
 def test_languages_and_unknown_texts(spark):
     words = {"en": "the of and that with from this", "de": "der und nicht mit eine auch für"}
     rng = np.random.default_rng(1)
