@@ -97,6 +97,20 @@ def test_languages_and_unknown_texts(spark):
     assert language_id.identify_languages(docs, language_id.fit_languages(docs.limit(0))).where("not rejected").count() == 0
 
 
+def test_texts_in_languages_not_learned_are_rejected(spark):
+    words = {"en": "yesterday evening we went to the cinema with friends and saw a new film then talked for long about weather work house children",
+             "de": "gestern abend gingen wir mit freunden ins kino und sahen einen neuen film danach sprachen lange über das wetter die arbeit kinder"}
+    rng = np.random.default_rng(5)
+    known = [(i, " ".join(rng.choice(words[lang].split(), 20)), lang) for i in range(200) for lang in words]
+    other = ["Wczoraj wieczorem poszliśmy z przyjaciółmi na spacer do parku. Potem długo rozmawialiśmy o pogodzie i o pracy.",
+             "Eilen illalla kävimme ystävien kanssa kävelyllä puistossa. Sen jälkeen puhuimme pitkään säästä ja työstä.",
+             "Вчера вечером мы с друзьями гуляли в парке. Потом мы долго говорили о погоде и о работе.",
+             "昨日の夜、友達と一緒に公園を散歩しました。その後、天気や仕事について長い間話しました。"]
+    docs = spark.createDataFrame([*known, *((1000 + i, t, None) for i, t in enumerate(other))], "doc_id long, text string, lang string")
+    found = language_id.identify_languages(docs, language_id.fit_languages(docs.where("doc_id % 3 <> 1"))).collect()
+    assert all(r["rejected"] == (r["lang"] is None) and r["lang"] in (None, r["lang_pred"]) for r in found)
+
+
 def test_toxicity_sees_through_disguises(spark):
     # Made-up insults and labels.
     rng = np.random.default_rng(2)
