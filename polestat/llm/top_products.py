@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from polestat.llm.tables import stored
+from polestat.session import new_run_dir
 
 BUCKET = 2048
 QUERY_BLOCK = 4096
@@ -128,7 +129,8 @@ def top_products(embeddings: DataFrame, is_query: Column, k: int = 20, scale: in
     rows for which ``is_query`` holds, go to all vectors in blocks. Vectors are
     dealt out by length and searched in buckets from the longest on. The products
     with the longest vectors of all give each query a first score to beat, so
-    tasks return little more than the result.
+    tasks return little more than the result. What a block finds is written
+    before the next one is fetched, so blocks do not pile up in the driver.
     """
     ready = (embeddings.where(F.col(id_col).isNotNull())
              .select(F.col(id_col).cast("long").alias("id"), whole_numbers(F.col(vector_col), scale).alias("vector"), is_query.alias("is_query"))
@@ -137,7 +139,9 @@ def top_products(embeddings: DataFrame, is_query: Column, k: int = 20, scale: in
     longest_first = [F.desc("length"), F.asc("id")]
     vectors = stored(ready.repartitionByRange(*longest_first).sortWithinPartitions(*longest_first), "vectors")
     longest = vectors.orderBy(*longest_first).limit(BUCKET).select("id", "vector").toPandas()
-    found = None
+    spark = embeddings.sparkSession
+    path = new_run_dir(spark, "products")
+    spark.createDataFrame([], FOUND).write.parquet(path)
     for ids, queries in query_blocks(vectors.where("is_query").select("id", "vector").dropDuplicates(["id"])):
         first = Best(ids, queries, k)
         for bucket in buckets(iter([longest]), queries.shape[1]):
@@ -148,9 +152,7 @@ def top_products(embeddings: DataFrame, is_query: Column, k: int = 20, scale: in
                 block.add(bucket)
             yield block.rows()
 
-        part = vectors.select("id", "vector").mapInPandas(search, FOUND)
-        found = part if found is None else found.unionByName(part)
-    if found is None:
-        found = embeddings.sparkSession.createDataFrame([], FOUND)
+        vectors.select("id", "vector").mapInPandas(search, FOUND).write.mode("append").parquet(path)
+    found = spark.read.schema(FOUND).parquet(path)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

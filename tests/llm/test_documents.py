@@ -143,3 +143,13 @@ def test_top_products_equal_brute_force(spark):
     wanted = {(q, n + 1, i, -s) for q in range(0, 400, 20)
               for n, (s, i) in enumerate(sorted((-int(v @ whole[q]), i) for i, v in whole.items() if i != q)[:5])}
     assert {tuple(r) for r in found.collect()} == wanted
+
+
+def test_top_products_keep_no_block_of_queries(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    vectors = spark.createDataFrame([(i, rng.normal(size=4).tolist()) for i in range(100)], "vec_id long, embedding array<double>")
+    whole = top_products.top_products(vectors, F.col("vec_id") % 5 == 0, k=3)
+    monkeypatch.setattr(top_products, "QUERY_BLOCK", 7)
+    found = top_products.top_products(vectors, F.col("vec_id") % 5 == 0, k=3)
+    assert "MapInPandas" not in found._jdf.queryExecution().toString()
+    assert sorted(found.collect()) == sorted(whole.collect()) and found.count() == 60
