@@ -8,8 +8,9 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polestat.llm import byte_bpe, decontamination, language_id, near_duplicates, secrets, token_counts, token_files, top_products, toxicity
+from polestat.llm import byte_bpe, decontamination, language_id, language_model, near_duplicates, secrets, token_counts, token_files, top_products, toxicity
 from polestat.llm.url_filter import Rule, judge_urls
+from polestat.llm.whitening import whiten
 from polestat.session import new_run_dir
 
 URL_RULES = (
@@ -110,3 +111,18 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     base = F.filter("secrets", lambda s: s["rank"] < len(secrets.KINDS))
     return found.select("doc_id", *(count_kind(k.name) for k in secrets.KINDS), F.sha2(secrets.span_text(base), 256).alias("base_sha256"),
                         secrets.span_text(F.col("secrets")).alias("spans"), F.size(F.filter("secrets", lambda s: s["live"])).alias("n_live"))
+
+
+def document_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The probability of every text under a language model learned from six of seven folds of the documents."""
+    docs = table(spark, base_dir, "documents").select("doc_id", "text", F.coalesce(fold("doc_id", 7) == 2, F.lit(False)).alias("held_out"))
+    model = language_model.fit_language_model(docs.where("not held_out"))
+    return language_model.score_texts(docs, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector on the eight principal components of all vectors, scaled to unit variance."""
+    whole = top_products.whole_numbers(F.col("embedding"), 1024)
+    vectors = table(spark, base_dir, "embeddings").select("vec_id", F.transform(whole, lambda x: x + 100_000).alias("vector"))
+    return whiten(vectors, components=8).select("vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
