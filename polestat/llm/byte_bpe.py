@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,33 +13,35 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from polestat.llm.vocabulary import pre_tokens, ranges, read_ranks
+from polestat.llm.tables import release_memory
+from polestat.llm.vocabulary import encode_plain, pre_tokens, ranges, read_ranks
 
 # Longer words are never kept as frequent ones, which bounds the bytes that are sent to every task.
 FREQUENT_LENGTH = 64
 # Different words that a task counts before it reports them, and texts that it cuts into words at a time.
-COUNTED = 1_000_000
-CUT_TEXTS = 2000
+COUNTED = 300_000
+CUT_TEXTS = 1000
 
 
 def frequent_words(texts: DataFrame, n: int) -> DataFrame:
     """The ``n`` most frequent pre-tokens. Every task counts all of its texts and reports its own most frequent ones."""
 
-    def most_frequent(seen: pa.Table) -> pa.RecordBatch:
-        top = seen.sort_by([("n", "descending")]).slice(0, max(1, n // 4)).combine_chunks()
-        return pa.record_batch({"word": pc.cast(top["word"], pa.string()).combine_chunks(), "n": top["n"].combine_chunks()})
-
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nothing = seen = pa.table({"word": pa.array([], pa.large_string()), "n": pa.array([], pa.int64())})
+        seen: Counter[str] = Counter()
+
+        def most_frequent() -> pa.RecordBatch:
+            top = seen.most_common(max(1, n // 4))
+            return pa.record_batch({"word": pa.array([word for word, _ in top], pa.string()), "n": pa.array([count for _, count in top], pa.int64())})
+
         for texts in (batch["text"].slice(at, CUT_TEXTS) for batch in batches for at in range(0, len(batch), CUT_TEXTS)):
             words, places, _ = pre_tokens(texts)
-            new = pa.table({"word": words, "n": np.bincount(places, minlength=len(words)).astype(np.int64)})
-            seen = pa.concat_tables([seen, new]).group_by("word").aggregate([("n", "sum")]).select(["word", "n_sum"]).rename_columns(["word", "n"])
+            for word, count in zip(words.to_pylist(), np.bincount(places, minlength=len(words)).tolist()):
+                seen[word] += count
             if len(seen) > COUNTED:
-                yield most_frequent(seen)
-                seen = nothing
-        if len(seen):
-            yield most_frequent(seen)
+                yield most_frequent()
+                seen.clear()
+            release_memory()
+        yield most_frequent()
 
     found = texts.mapInArrow(counted, "word string, n long").where(F.length("word") <= FREQUENT_LENGTH)
     return found.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(n).select("word")
@@ -49,7 +52,7 @@ def encode_words(words: DataFrame, encoding: tiktoken.Encoding) -> DataFrame:
 
     def coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids = {w: np.array(encoding.encode_ordinary(w), "<u4").tobytes() for w in batch["word"].unique()}
+            ids = {w: np.array(encode_plain(encoding, w), "<u4").tobytes() for w in batch["word"].unique()}
             yield batch.assign(ids=batch["word"].map(ids))
 
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in words.schema)
@@ -116,6 +119,7 @@ def encode(docs: DataFrame, rank_file: str, frequent: int = 400_000, text_col: s
             text = np.searchsorted(ends, unknown, "right")
             yield pa.record_batch({"_key": batch["_key"].take(pa.array(text)), "word": found.take(pa.array(places[unknown])).cast(pa.string()),
                                    "place": pa.array(unknown - (ends - sizes)[text], pa.int32())})
+            release_memory()
 
     @F.arrow_udf("struct<words:binary,n:int>")
     def numbered(texts: pa.Array) -> pa.Array:
@@ -124,23 +128,26 @@ def encode(docs: DataFrame, rank_file: str, frequent: int = 400_000, text_col: s
             found, places, sizes = pre_tokens(texts.slice(at, CUT_TEXTS))
             contents += map(packed, np.split(numbers_of(found)[places], np.cumsum(sizes)[:-1]))
             counts.append(sizes)
+            release_memory()
         return pa.StructArray.from_arrays([pa.array(contents, pa.binary()), pa.array(np.concatenate([np.zeros(0, np.int64), *counts]), pa.int32())],
                                           ["words", "n"])
 
-    @F.pandas_udf("array<int>")
-    def assembled(contents: pd.Series, sizes: pd.Series, places: pd.Series, ids: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<int>")
+    def assembled(contents: pa.Array, sizes: pa.Array, places: pa.Array, ids: pa.Array) -> pa.Array:
         known, ends = table.value
-        out = []
+        out = [np.zeros(0, "<u4")]
         for content, n, at, own in zip(contents, sizes, places, ids):
-            numbers = unpacked(content, n).astype(np.int64)
-            missing = np.flatnonzero(numbers == 0)
-            if at is not None:
-                numbers[at] = -np.arange(1, len(own) + 1)
-                own_ids, own_ends = np.frombuffer(b"".join(own), "<u4"), np.cumsum([0, *map(len, own)]) // 4
-            else:
-                own_ids, own_ends = known[:0], ends[:1]
-            out.append(joined_ids(numbers, (known, ends), (own_ids, own_ends)).view("<i4"))
-        return pd.Series(out)
+            numbers = unpacked(content.as_py(), n.as_py()).astype(np.int64)
+            own_ids, own_ends = known[:0], ends[:1]
+            if at.is_valid:
+                spelled = own.as_py()
+                numbers[at.values.to_numpy()] = -np.arange(1, len(spelled) + 1)
+                own_ids, own_ends = np.frombuffer(b"".join(spelled), "<u4"), np.cumsum([0, *map(len, spelled)]) // 4
+            out.append(joined_ids(numbers, (known, ends), (own_ids, own_ends)))
+        starts = pa.array(np.cumsum([len(x) for x in out]), pa.int32())
+        flat = pa.array(np.concatenate(out).view("<i4"))
+        release_memory()
+        return pa.ListArray.from_arrays(starts, flat)
 
     owned = rows.select("_key", "_text").mapInArrow(others, "_key long, word string, place int")
     owned = owned.repartition("word").dropDuplicates(["word", "_key", "place"]).sortWithinPartitions("word")
@@ -161,8 +168,10 @@ def decode(docs: DataFrame, rank_file: str, ids_col: str = "token_ids") -> DataF
     for token in encoding.token_byte_values():
         table[encoding.encode_single_token(token)] = token
 
-    @F.pandas_udf("binary")
-    def joined(rows: pd.Series) -> pd.Series:
-        return pd.Series([b"".join(table[ids].tolist()) if ids is not None else b"" for ids in rows])
+    @F.arrow_udf("binary")
+    def joined(rows: pa.Array) -> pa.Array:
+        found = pa.array([b"".join(table[ids.values.to_numpy()].tolist()) if ids.is_valid else b"" for ids in rows], pa.binary())
+        release_memory()
+        return found
 
     return docs.withColumn("decoded", joined(ids_col))

@@ -23,6 +23,9 @@ ARROW_BLANK_RUN = f"{BLANK} | {BLANK}| $"
 # Letters up to U+024F with or without a space before them: a pre-token as it stands.
 LATIN_WORD = r"^ ?[A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{24f}]+\z"
 BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
+# The tokenizer library runs out of stack on blanks by the million.
+LONG = 100_000
+LONG_BLANKS = re.compile(r"\s{%d}" % LONG)
 
 
 def byte_letters() -> dict[int, str]:
@@ -55,9 +58,21 @@ def read_tokenizer(tokenizer_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("tokenizer", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+def encode_plain(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text without special tokens. One with a very long run of blanks is cut into pre-tokens here."""
+    if len(text) < LONG or not LONG_BLANKS.search(text):
+        return encoding.encode_ordinary(text)
+    return [i for word in PRE_TOKENS.findall(text) for i in encoding._encode_single_piece(word)]
+
+
 def encoded(encoding: tiktoken.Encoding, text: str | None) -> list[int]:
     """The ids of a whole text. Special tokens in it get their own ids, none are added; null is empty."""
-    return encoding.encode(text or "", allowed_special="all", disallowed_special=())
+    text = text or ""
+    if len(text) < LONG or not LONG_BLANKS.search(text):
+        return encoding.encode(text, allowed_special="all", disallowed_special=())
+    special = sorted(encoding.special_tokens_set)
+    parts = re.split(f"({'|'.join(map(re.escape, special))})", text) if special else [text]
+    return [i for part in parts for i in ([encoding.encode_single_token(part)] if part in special else encode_plain(encoding, part))]
 
 
 def pieces(text: str) -> list[str]:
