@@ -99,7 +99,7 @@ def shard_matches(documents: list[np.ndarray], tests: TestSuffixes) -> pd.DataFr
     hits["match"] = (~same).cumsum()
     hits["end"] = hits["doc_word"] + hits["n_words"]
     joined = hits.groupby("match").agg(doc=("doc", "first"), item_id=("item_id", "first"), item_word=("item_word", "first"),
-                                       doc_word=("doc_word", "first"), end=("end", "last"))
+                                       doc_word=("doc_word", "first"), end=("end", "max"))
     return joined.assign(n_words=joined["end"] - joined["doc_word"])
 
 

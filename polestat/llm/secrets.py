@@ -83,7 +83,7 @@ def with_secrets(found: DataFrame, owner_col: str = "source", repository_col: st
     listed, unnamed strings only if they look live. Rows without an owner or
     repository count as one unknown owner or repository. Rows may repeat.
     """
-    found = stored(found.withColumn("_row", F.monotonically_increasing_id()), "candidates")
+    found = stored(found.drop("secrets").withColumn("_row", F.monotonically_increasing_id()), "candidates")
     holders = found.where(F.size("candidates") > 0).select(
         "_row", F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"),
         F.coalesce(F.col(repository_col).cast("string"), F.lit("")).alias("repository"), "candidates", "copy_keys",

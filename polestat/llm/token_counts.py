@@ -13,7 +13,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from polestat.llm.vocabulary import PRE_TOKENS, pieces, read_tokenizer
+from polestat.llm.vocabulary import PRE_TOKENS, encode_plain, pieces, read_tokenizer
 
 LONG_CONTRACTIONS = {"'re", "'ve", "'ll"}
 BLANKS = regex.compile(r"\s{2,}(?=\S)")
@@ -41,7 +41,7 @@ class PrefixCounts(dict):
     def __missing__(self, piece: str) -> int:
         if len(self) >= self.limit:
             self.clear()
-        self[piece] = n = len(self.encoding.encode_ordinary(piece))
+        self[piece] = n = len(encode_plain(self.encoding, piece))
         return n
 
     def apart(self, *tokens: bytes) -> bool:

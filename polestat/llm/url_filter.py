@@ -48,7 +48,7 @@ def matched_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 def absolute(target: Column, url: Column) -> Column:
     """A link's target as a full url, resolved against the page's own."""
     host = F.concat(F.lit("http://"), url_part(url, 1))
-    return (F.when(target.contains("://"), target)
+    return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
             .when(target.startswith("//"), F.concat(F.lit("http:"), target))
             .when(target.startswith("/"), F.concat(host, target))
             .otherwise(F.concat(host, F.regexp_replace(url_part(url, 2), r"[^/]*$", ""), F.when(url_part(url, 2) == "", "/").otherwise(""), target)))
@@ -66,7 +66,7 @@ def declared_links(pages: DataFrame, url_col: str = "url", html_col: str = "html
     href = F.concat(*(F.regexp_extract(canonical, HREF, i) for i in (1, 2, 3)))
     refresh = F.regexp_extract(F.regexp_extract(html, REFRESH_TAG, 0), REFRESH_URL, 1)
     return (pages.select(url.alias("src"), F.explode(F.array(href, refresh)).alias("target")).where("target <> ''")
-            .select("src", absolute(F.col("target"), F.col("src")).alias("dst")))
+            .select("src", absolute(F.replace("target", F.lit("&amp;"), F.lit("&")), F.col("src")).alias("dst")))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], redirects: DataFrame | None = None, url_col: str = "url",

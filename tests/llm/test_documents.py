@@ -55,10 +55,11 @@ def test_url_verdicts_follow_aliases(spark):
         (1, "http://bad.example/x", ""), (2, "http://a.example/1", canonical.format("http://bad.example/x")),
         (3, "https://b.example/2#top", '<meta http-equiv="refresh" content="0; url=http://a.example/1">'),
         (4, "http://bad.example/good/1", canonical.format("/y")), (5, "http://c.example/", canonical.format("http://bad.example/good/1")),
-        (6, None, None), (7, "no url", ""), (8, "HTTP://SUB.Bad.Example", None)], "page_id long, url string, html string")
+        (6, None, None), (7, "no url", ""), (8, "HTTP://SUB.Bad.Example", None),
+        (9, "http://d.example/", '<meta http-equiv="refresh" content="0; url=/go?u=http://bad.example/x">')], "page_id long, url string, html string")
     rules = [Rule("bad.example", "/", "block"), Rule("bad.example", "/good/", "allow")]
     got = {r["page_id"]: (r["host"], r["rule"], r["verdict"]) for r in judge_urls(pages, rules).collect()}
-    assert {k: v[2] for k, v in got.items()} == {1: "block", 2: "block", 3: "block", 4: "allow", 5: "allow", 6: "allow", 7: "allow", 8: "allow"}
+    assert {k: v[2] for k, v in got.items()} == {1: "block", 2: "block", 3: "block", 4: "allow", 5: "allow", 6: "allow", 7: "allow", 8: "allow", 9: "allow"}
     assert got[8] == ("sub.bad.example", None, "allow") and got[1][1] == "bad.example/" and got[6][0] == ""
 
 
@@ -75,6 +76,12 @@ def test_secrets_tell_live_ones_from_examples(spark):
         (4, None, ""), (5, "x [secret] [secret] secret=short", "unnamed:2:33,access:34:54")])
 
 
+def test_secrets_replace_a_column_of_their_name(spark):
+    docs = spark.createDataFrame([(1, "token = abcdefgh12345678", "a", "old")], "doc_id long, text string, source string, secrets string")  # made up
+    (row,) = secrets.with_secrets(secrets.with_candidates(docs)).collect()
+    assert [s["kind"] for s in row["secrets"]] == ["assign"]
+
+
 def test_secrets_in_copies_of_a_document_stay_live(spark):
     # Made-up credentials: one in edited copies of a document, one in two documents of their own.
     words = [f"w{i}" for i in range(120)]
@@ -134,6 +141,13 @@ def test_benchmark_passages_of_any_block(spark, block_chars):
     assert got == {1: (17, 15, {(1, 0, 1, 15)}), 2: (7, 4, {(2, 0, 3, 2), (2, 0, 5, 2)}), 3: (0, 0, set()), 4: (9, 0, set())}
 
 
+def test_items_that_share_an_id(spark):
+    words = [f"w{i}" for i in range(12)]
+    items = spark.createDataFrame([(1, " ".join(words[:10])), (1, " ".join(words[:5]))], "item_id long, text string")
+    docs = spark.createDataFrame([(1, " ".join(words))], "doc_id long, text string")
+    assert decontamination.with_benchmark_matches(docs, items).first()["n_hit"] == 10
+
+
 def test_top_products_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = [(i, (rng.normal(size=6) * rng.choice([0.1, 1, 5])).tolist()) for i in range(400)]

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from polestat.llm import byte_bpe, token_counts, token_files
-from polestat.llm.vocabulary import encoded, read_ranks, read_tokenizer
+from polestat.llm.vocabulary import PRE_TOKENS, encoded, read_ranks, read_tokenizer
 
 PARTS = ["the", " ", "  ", "\n", "'re", "'ll", "'s", "é", "ß", "don't", "12", "!!", "<|endoftext|>", "\t", "a", "Wh", "ing", "\xa0", "日本", "\x1c", "😀", "'r"]
 
@@ -76,3 +76,17 @@ def test_token_files_round_trip(spark, tokenizer_dir, odd_docs, tmp_path):
 def test_perfect_hash_is_minimal():
     keys = np.random.default_rng(1).choice(10 ** 9, 5000, replace=False)
     assert sorted(token_files.PerfectHash.of(keys).numbers(keys).tolist()) == list(range(5000))
+
+
+def test_blanks_by_the_million(spark, tokenizer_dir):
+    text = f"a{' ' * 1_500_000}b<|endoftext|>{chr(10) * 200_000}"
+    file, ranks = str(tokenizer_dir / "byte_bpe_50k.json"), str(tokenizer_dir / "byte_bpe_multi_50k.tiktoken")
+    encoding = read_tokenizer(file)
+    ids = encoded(encoding, text)
+    assert encoding.decode(ids) == text and ids.count(encoding.encode_single_token("<|endoftext|>")) == 1
+    assert ids[-3:] == encoded(encoding, "\n" * 200_000)[-3:]
+    docs = spark.createDataFrame([(1, text), (2, "a  b")], "doc_id long, text string")
+    (row,) = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).where("doc_id = 1").collect()
+    assert bytes(row["decoded"]).decode() == text
+    assert token_counts.PrefixCounts(encoding)[text[:1_500_002]] == len(encoded(encoding, text[:1_500_002]))
+    assert PRE_TOKENS.findall("a   b") == ["a", "  ", " b"]
