@@ -153,3 +153,22 @@ def clean_numbers(arr) -> Column:
     and then parsed, since expressions inside a lambda are not shared.
     """
     return F.transform(F.transform(_col(arr), lambda x: number_text(x)), lambda t: parse_number_text(t))
+
+
+# The bytes 0x80 to 0x9F as control characters, and what the Windows code page has in their place (five are unused).
+WINDOWS_CODES = [b for b in range(0x80, 0xA0) if b not in (0x81, 0x8D, 0x8F, 0x90, 0x9D)]
+LATIN_CONTROLS = "".join(map(chr, WINDOWS_CODES))
+WINDOWS_CHARACTERS = bytes(WINDOWS_CODES).decode("cp1252")
+
+
+def repaired_text(c) -> Column:
+    """The text that a double-encoded one spells, or null for a sound one.
+
+    UTF-8 read as a single-byte code gives 'Ã–' for 'Ö'. A text is taken for damaged if all its characters
+    stand for bytes, some of them beyond ASCII, and these are valid UTF-8.
+    """
+    codes = F.translate(_col(c), WINDOWS_CHARACTERS, LATIN_CONTROLS)
+    # Characters without a byte are taken out, so that encoding never fails; texts with such characters are sound.
+    spelled = F.encode(F.regexp_replace(codes, r"[^\x00-\xff]", ""), "ISO-8859-1").cast("string")
+    damaged = codes.rlike(r"[\x80-\xff]") & ~codes.rlike(r"[^\x00-\xff]") & F.is_valid_utf8(spelled)
+    return F.when(damaged, spelled)

@@ -97,7 +97,8 @@ def _first_page(targets: DataFrame, key: list[str], pages: DataFrame) -> DataFra
     return best.select(*key, F.col("b.target_no").alias("target_no"), F.col("b.page").alias("page"))
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
+    """Left join on key columns in which null equals null."""
     cond = None
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in key],
                      *[c for c in right.columns if c not in key])
@@ -115,10 +116,34 @@ def link_pages(links: DataFrame, pages: DataFrame) -> DataFrame:
         F.struct(F.lit(2).alias("target_no"), slugify("unit").alias("target")))).alias("t"))
     t = t.select("pole_id", "unit", "t.*").filter(~F.col("target").isin(*EMPTY_SLUGS))
     best = _first_page(t, ["pole_id", "unit"], pages)
-    return _null_safe_join(keys, best, ["pole_id", "unit"]).select(
+    return null_safe_join(keys, best, ["pole_id", "unit"]).select(
         "pole_id", "unit", "page", F.col("target_no").cast("int"))
 
 
+def unique_page_links(links: DataFrame, pages: DataFrame) -> DataFrame:
+    """(pole_id, n_pages, status, page): a page only where pole and page have no other match.
+
+    A pole's candidates are the pages whose name holds its id's slug, or, without any, the slug of one
+    of its units. ``status`` is "no page", "several pages", "shared page" (its only candidate is one of
+    another pole too) or "linked".
+    """
+    poles = links.where("pole_id is not null").select("pole_id", "unit").distinct()
+    wanted = poles.select("pole_id", F.explode(F.array(
+        F.struct(F.lit(1).alias("target_no"), slugify("pole_id").alias("target")),
+        F.struct(F.lit(2).alias("target_no"), slugify("unit").alias("target")))).alias("t")).select("pole_id", "t.*").distinct()
+    wanted = wanted.where(~F.col("target").isin(*EMPTY_SLUGS)).withColumn("_need", F.array("target"))
+    hits = contains_join(wanted, page_stems(pages), ["pole_id", "target_no", "target"], "_need", "page", "stem")
+    # By id if that finds any page, else by unit.
+    first = hits.groupBy("pole_id").agg(F.min("target_no").alias("target_no"))
+    candidates = hits.join(first, ["pole_id", "target_no"]).select("pole_id", "page").distinct()
+    shared = candidates.groupBy("page").agg((F.count("*") > 1).alias("shared"))
+    found = candidates.join(shared, "page").groupBy("pole_id").agg(F.count("*").alias("n"), F.min("page").alias("only"), F.max("shared").alias("shared"))
+    n = F.coalesce("n", F.lit(0))
+    status = F.when(n == 0, "no page").when(n > 1, "several pages").when(F.col("shared"), "shared page").otherwise("linked")
+    return (poles.select("pole_id").distinct().join(found, "pole_id", "left")
+            .select("pole_id", n.cast("bigint").alias("n_pages"), status.alias("status"), F.when(status == "linked", F.col("only")).alias("page")))
+
+
 def link_pages_map(poles: DataFrame, pages: DataFrame) -> DataFrame:
     """Page of each master pole by its unit slug, then the simplified slug; '' if none."""
     s = slugify("unit")
@@ -156,7 +181,7 @@ def link_outcomes(links: DataFrame, cells: DataFrame, pages: DataFrame) -> DataF
     key = slugify("sheet_name")
     sl = sheet_slugs(cells).withColumnRenamed("sheet", "matched_sheet")
     j = l.join(sl, key == sl["slug"], "left")
-    j = _null_safe_join(j, lp, ["pole_id", "unit"])
+    j = null_safe_join(j, lp, ["pole_id", "unit"])
     outcome = (F.when(is_blank("sheet_name"), "no sheet")
                .when(F.col("matched_sheet").isNull(), "sheet not in workbook")
                .when(F.col("_page").isNull(), "no page")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polestat.functions import fmt, geo
-from polestat.functions.text import clean_text, html_escape, normalize_grade, simple_slug, slugify
+from polestat.functions.text import clean_text, html_escape, normalize_grade, repaired_text, simple_slug, slugify
+from polestat.operators.fisher import fisher_from_sums
 
 
 def age_bounds(age="age_ma", lo="age_min", hi="age_max") -> tuple[F.Column, F.Column]:
@@ -184,14 +185,79 @@ def paleolatitude_by_terrane(poles: DataFrame, refs: DataFrame, default_terrane:
 
     The reference table has one row per terrane. Spark broadcasts it if it is small enough.
     """
-    r = refs.select(F.lower(F.trim("terrane")).alias("_key"), "ref_lat", "ref_lon")
+    p = poles.select("master_row", "p_lat", "p_long", terrane_component().alias("component"))
+    pl = F.when(_has_pole(), geo.paleolatitude("p_lat", "p_long", "ref_lat", "ref_lon"))
+    return with_reference_location(p, refs, default_terrane).select("master_row", "component", "ref_lat", "ref_lon", pl.alias("paleolatitude"))
+
+
+def with_reference_location(rows: DataFrame, refs: DataFrame, default_terrane: str) -> DataFrame:
+    """``rows`` with ``ref_lat`` and ``ref_lon`` of their ``component``, or those of the default terrane."""
+    r = refs.select(F.lower(F.trim("terrane")).alias("_key"), F.col("ref_lat").alias("_lat"), F.col("ref_lon").alias("_lon"))
     # The default terrane's location: scalar subqueries over its (unique) row.
     d = r.filter(F.col("_key") == default_terrane.lower())
-    d_lat, d_lon = d.select(F.max("ref_lat")).scalar(), d.select(F.max("ref_lon")).scalar()
-    p = poles.select("master_row", "p_lat", "p_long", terrane_component().alias("component"))
-    j = p.join(r, F.lower(p.component) == r["_key"], "left")
-    rl = F.coalesce(F.col("ref_lat"), d_lat)
-    ro = F.coalesce(F.col("ref_lon"), d_lon)
-    pl = F.when(_has_pole(), geo.paleolatitude("p_lat", "p_long", rl, ro))
-    return j.select("master_row", "component", rl.alias("ref_lat"), ro.alias("ref_lon"),
-                    pl.alias("paleolatitude"))
+    d_lat, d_lon = d.select(F.max("_lat")).scalar(), d.select(F.max("_lon")).scalar()
+    j = rows.join(r, F.lower(rows["component"]) == r["_key"], "left")
+    return j.withColumns({"ref_lat": F.coalesce("_lat", d_lat), "ref_lon": F.coalesce("_lon", d_lon)}).drop("_key", "_lat", "_lon")
+
+
+def wander_path(poles: DataFrame, refs: DataFrame, default_terrane: str, window: int = 50, step: int = 25) -> DataFrame:
+    """Running mean poles: one row per terrane component and window of ``window`` Ma, at every multiple of ``step`` that has poles.
+
+    A- and B-rated poles with an age and a position count in every window whose range, both ends included, holds their age.
+    ``paleolatitude`` is that of the component's reference location for the mean pole.
+    """
+    good = poles.where(normalize_grade("rating").isin("A", "B") & ~F.isnan("age_ma") & _has_pole())
+    half = window / 2
+    centres = F.sequence(F.ceil((F.col("age_ma") - half) / step).cast("int"), F.floor((F.col("age_ma") + half) / step).cast("int"))
+    placed = good.select(terrane_component().alias("component"), "age_ma", "p_lat", "p_long", F.explode(centres).alias("i"))
+    x, y, z = geo.unit_vector("p_lat", "p_long")
+    sums = placed.groupBy("component", (F.col("i") * step).cast("int").alias("centre")).agg(
+        F.count("*").alias("n"), F.avg("age_ma").alias("mean_age"), F.sum(x).alias("sx"), F.sum(y).alias("sy"), F.sum(z).alias("sz"))
+    means = sums.select("component", "centre", "mean_age", fisher_from_sums(sums).alias("f")).select("component", "centre", "mean_age", "f.*")
+    return with_reference_location(means, refs, default_terrane).select(
+        "component", "centre", "n", "mean_age", "mean_lon", "mean_lat", "k", "a95",
+        F.when(F.col("mean_lat").isNotNull(), geo.paleolatitude("mean_lat", "mean_lon", "ref_lat", "ref_lon")).alias("paleolatitude"))
+
+
+COMPARED = ["age_ma", "age_min", "age_max", "rating", "s_long", "s_lat", "p_long", "p_lat", "a95", "reference"]
+
+
+def master_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What a new master table adds to, removes from or changes in the old one, by cleaned terrane and unit.
+
+    ``status`` is "added", "removed", "repeated" (several rows on a side), "changed" or "same". ``changed`` lists the
+    columns that differ: numbers by more than 1e-6, longitudes on the circle, ratings by grade and references as cleaned texts.
+    """
+    key = [F.lower(clean_text(c)).alias(c) for c in ("terrane", "unit")]
+
+    def side(poles: DataFrame, name: str) -> DataFrame:
+        return poles.select(*key, F.struct(*COMPARED).alias("row")).groupBy("terrane", "unit").agg(
+            F.count("*").alias(f"n_{name}"), F.first("row").alias(name))
+
+    def differs(column: str) -> F.Column:
+        a, b = F.col(f"old.{column}"), F.col(f"new.{column}")
+        if column in ("rating", "reference"):
+            read = normalize_grade if column == "rating" else clean_text
+            return read(a) != read(b)
+        a, b = (F.when(~F.isnan(x), x) for x in (a, b))
+        apart = F.abs(geo.wrap_180(a - b) if column == "p_long" else a - b)
+        return F.coalesce(apart > 1e-6, a.isNotNull() | b.isNotNull())
+
+    both = side(old, "old").join(side(new, "new"), ["terrane", "unit"], "full")
+    both = both.withColumns({c: F.coalesce(c, F.lit(0)).cast("bigint") for c in ("n_old", "n_new")})
+    once = (F.col("n_old") == 1) & (F.col("n_new") == 1)
+    both = both.withColumn("changed", F.when(once, F.array_compact(F.array(*(F.when(differs(c), F.lit(c)) for c in COMPARED))))
+                           .otherwise(F.array().cast("array<string>")))
+    status = (F.when(F.col("n_old") == 0, "added").when(F.col("n_new") == 0, "removed").when(~once, "repeated")
+              .when(F.size("changed") > 0, "changed").otherwise("same"))
+    return both.select("terrane", "unit", "n_old", "n_new", status.alias("status"), "changed")
+
+
+def reference_list(poles: DataFrame) -> DataFrame:
+    """(entry, n_poles, n_repaired): each cited work with the number of poles that rest on it, and of those where its text was damaged."""
+    parts = F.transform(F.split("reference", ";"), lambda part: F.struct(part.alias("part"), repaired_text(part).alias("repaired")))
+    entries = F.transform(parts, lambda p: F.struct(clean_text(F.coalesce(p["repaired"], p["part"])).alias("entry"), p["repaired"].isNotNull().alias("repaired")))
+    # A pole that names a work twice counts once, as repaired if one of the two was.
+    rows = poles.select(entries.alias("found")).select(F.explode(F.array_distinct(F.transform("found", lambda e: F.struct(
+        e["entry"].alias("entry"), F.array_contains("found", F.struct(e["entry"].alias("entry"), F.lit(True).alias("repaired"))).alias("repaired"))))).alias("e"))
+    return rows.where("e.entry <> ''").groupBy("e.entry").agg(F.count("*").alias("n_poles"), F.count_if("e.repaired").alias("n_repaired"))

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polestat.functions import fmt
-from polestat.functions.text import html_escape, html_unescape, slugify
+from polestat.functions.geo import wrap_180
+from polestat.functions.text import html_escape, html_unescape, normalize_grade, slugify
+from polestat.operators.linking import link_pages, null_safe_join
 from polestat.operators.sites import SITE_COLUMNS, TEXT_COLUMNS
 
 # Rows per partial fragment when a sheet's table is concatenated in two levels.
@@ -23,16 +25,23 @@ SITE_HEADING = "<h2>Site-level data</h2>"
 FIGURE_ROOT = "../figures/site_level_examples/"
 FIGURE_FILES = {"direction": "direction_stereonet.png", "globe": "vgp_globe.png", "psv": "deenen_psv.png"}
 # Ids of the figure sections that are removed and re-added next to the data.
-FIGURE_SECTION_IDS = ["site-level-direction-scatter", "site-level-vgp-distribution", "site-level-vgp-globe",
-                      "site-level-psv-deenen", "site-level-psv-envelope", "site-level-figures"]
+OUTDATED_FIGURE_IDS = ["site-level-direction-scatter", "site-level-vgp-distribution", "site-level-vgp-globe",
+                       "site-level-psv-deenen", "site-level-psv-envelope"]
+FIGURE_SECTION_IDS = [*OUTDATED_FIGURE_IDS, "site-level-figures"]
 
 
 _HEADING = r"<h2>\s*Site-level data\s*</h2>"
 
 
+def _card_content(levels: int) -> str:
+    """What a card holds: anything but sections and, up to some levels, whole ``div`` elements."""
+    inner = rf"|<div\b[^>]*+>{_card_content(levels - 1)}</div>" if levels else ""
+    return rf"(?:[^<]++|<(?!/?(?:div|section)\b){inner})*+"
+
+
 def _old_card(tag: str) -> str:
-    """A card of one element that starts with the site heading and holds no other card."""
-    return rf"<{tag}\b[^>]*>\s*{_HEADING}(?:[^<]++|<(?!/?(?:div|section)\b))*+</{tag}>"
+    """A card of one element that starts with the site heading, with the table in it."""
+    return rf"<{tag}\b[^>]*>\s*{_HEADING}{_card_content(3)}</{tag}>"
 
 
 # What an old page has in place of the section: the heading's card, or the heading with the paragraph below it.
@@ -106,6 +115,27 @@ def upsert_section(pages: DataFrame, new_section: F.Column, figures: F.Column |
     return pages.select("page", body.alias("html"))
 
 
+def replace_figures(pages: DataFrame, new_figures: F.Column) -> DataFrame:
+    """(page, n_removed, placed, html): outdated figure sections taken out, and ``new_figures`` put behind the site table.
+
+    They go directly behind the first site-level section ("section"), else before the
+    last ``</main>`` ("main"), else nowhere ("none"). All other text stays as it is, and
+    a second run changes nothing if ``new_figures`` is itself one of the outdated sections.
+    """
+    outdated = "(?is)" + "|".join(section_pattern(i) for i in OUTDATED_FIGURE_IDS)
+    site_section = "(?is)" + section_pattern(SITE_SECTION_ID)
+    cut = pages.select("page", F.regexp_count("html", F.lit(outdated)).alias("n_removed"), F.regexp_replace("html", outdated, "").alias("html"))
+    cut = cut.select("*", F.split("html", site_section, 2).alias("_parts"), F.regexp_substr("html", F.lit(site_section)).alias("_section"),
+                     F.instr(F.reverse(F.translate("html", "MAIN", "main")), ">niam/<").alias("_from_end"))
+    before_main = F.length("html") - F.col("_from_end") - len("</main>") + 1
+    placed = F.when(F.size("_parts") > 1, "section").when(F.col("_from_end") > 0, "main").otherwise("none")
+    html = (F.when(placed == "section", F.concat(F.col("_parts")[0], "_section", new_figures, F.get("_parts", F.lit(1))))
+            .when(placed == "main", F.concat(F.substring("html", F.lit(1), before_main), new_figures,
+                                             F.substring("html", before_main + 1, F.length("html"))))
+            .otherwise(F.col("html")))
+    return cut.select("page", "n_removed", placed.alias("placed"), html.alias("html"))
+
+
 def figure_refs(cells: DataFrame) -> DataFrame:
     """Relative paths of the three figures of each sheet."""
     s = slugify("sheet")
@@ -214,3 +244,42 @@ def compilation_row_html(page: F.Column) -> F.Column:
            for c in COMPILATION_TEXT_CELLS if c != "rating"]
     grade = F.concat(F.lit("<td class=\""), F.col("grade_class"), F.lit("\">"), F.col("rating"), F.lit("</td>"))
     return F.concat(F.lit("<tr>"), *tds[:5], grade, *tds[5:], F.lit("</tr>"))
+
+
+# --- pages against the master table ------------------------------------------
+
+_NUMBER = r"(-?\d+(?:\.\d+)?)"
+# The line in which a page states its pole.
+SUMMARY = rf"Age {_NUMBER} Ma; grade ([^;]*); pole {_NUMBER} / {_NUMBER}; A95 {_NUMBER}\."
+SUMMARY_VALUES = ["age_ma", "rating", "p_lat", "p_long", "a95"]
+# Pages print one decimal.
+PRINTED_TOLERANCE = 0.05
+
+
+def page_summaries(pages: DataFrame) -> DataFrame:
+    """(page, has_summary, and the values of its first summary as texts)."""
+    line = pages.select("page", F.regexp_substr("html", F.lit(SUMMARY)).alias("line"))
+    return line.select("page", F.col("line").isNotNull().alias("has_summary"),
+                       *(F.regexp_extract("line", SUMMARY, i).alias(f"page_{c}") for i, c in enumerate(SUMMARY_VALUES, 1)))
+
+
+def stale_pages(poles: DataFrame, links: DataFrame, pages: DataFrame) -> DataFrame:
+    """(master_row, page, has_summary, differs) for every linked pole and its page.
+
+    ``differs`` names the values that the page states otherwise than the master
+    row. A page shared by several poles is compared with each. Only the pages' summaries are joined, not their texts.
+    """
+    found = link_pages(links, pages).where("page is not null").select("pole_id", "unit", "page")
+    linked = null_safe_join(links.select("master_row", "pole_id", "unit"), found, ["pole_id", "unit"]).where("page is not null")
+    linked = linked.select("master_row", "page").distinct()
+
+    def apart(column: str) -> F.Column:
+        if column == "rating":
+            return normalize_grade("rating") != normalize_grade("page_rating")
+        apart = F.col(column) - F.col(f"page_{column}").try_cast("double")
+        apart = F.abs(wrap_180(apart) if column == "p_long" else apart)
+        return F.coalesce(apart > PRINTED_TOLERANCE + 1e-9, F.lit(True))
+
+    differs = F.array_compact(F.array(*(F.when(F.col("has_summary") & apart(c), F.lit(c)) for c in SUMMARY_VALUES)))
+    return (linked.join(poles.select("master_row", *SUMMARY_VALUES), "master_row").join(page_summaries(pages), "page")
+            .select("master_row", "page", "has_summary", differs.alias("differs")))

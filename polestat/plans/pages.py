@@ -98,6 +98,17 @@ def replace_section(spark: SparkSession, base_dir: str) -> DataFrame:
     return PU.replace_section(_pages(spark, base_dir), PU.stand_in_section(F.col("page")))
 
 
+def replace_figure_sections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every page with its outdated figure sections replaced by one that names the page."""
+    figures = F.concat(F.lit("<section id='site-level-vgp-globe'>"), "page", F.lit(" $1 \\1</section>"))
+    return PU.replace_figures(_pages(spark, base_dir), figures)
+
+
+def stale_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Linked pages with the printed figures that no longer agree with the master table."""
+    return PU.stale_pages(_poles(spark, base_dir), read_table(spark, base_dir, "sheet_links"), _pages(spark, base_dir))
+
+
 def changed_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pages whose text the section replacement changes, with old and new length."""
     pages = _pages(spark, base_dir)

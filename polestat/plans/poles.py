@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polestat.operators import poles as P
+from polestat.operators.grid import build_master_from_grid
 from polestat.operators.ranking import positions_within
 from polestat.sources.tables import read_table
 
@@ -169,6 +170,21 @@ def paleolatitude_by_terrane(spark: SparkSession, base_dir: str) -> DataFrame:
                                       MAIN_TERRANE)
 
 
+def apparent_polar_wander_path(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running mean poles through time for each terrane component, in windows of 50 Ma every 25 Ma."""
+    return P.wander_path(_poles(spark, base_dir), read_table(spark, base_dir, "terrane_refs"), MAIN_TERRANE)
+
+
+def master_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What a rebuild from the source grid would change in the master table."""
+    return P.master_changes(_poles(spark, base_dir), build_master_from_grid(read_table(spark, base_dir, "source_grid")))
+
+
+def reference_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each cited work once, with the number of poles that rest on it."""
+    return P.reference_list(_poles(spark, base_dir))
+
+
 PALEOLATITUDE_BY_TERRANE_SQL = f"""
 with p as (
   select master_row, p_lat, p_long,

@@ -24,15 +24,12 @@ import io
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from polestat.functions.text import LATIN_CONTROLS, WINDOWS_CHARACTERS
 from polestat.session import new_run_dir
 
 # Candidate separators in order of preference, and the encodings tried.
 DEFAULT_SEPARATORS = (";", ",", "\t")
 FALLBACK_ENCODING = "ISO-8859-1"
-# Files that are not UTF-8 mostly come from Windows. Its code page differs from Latin-1 in these characters only.
-WINDOWS_CODES = [b for b in range(0x80, 0xA0) if b not in (0x81, 0x8D, 0x8F, 0x90, 0x9D)]
-LATIN_CONTROLS = "".join(map(chr, WINDOWS_CODES))
-WINDOWS_CHARACTERS = bytes(WINDOWS_CODES).decode("cp1252")
 BOM = "﻿"
 _CORRUPT = "_corrupt_record"
 
@@ -88,7 +85,7 @@ def read_with_rejects(spark: SparkSession, path: str, separators=DEFAULT_SEPARAT
           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", _CORRUPT)
           .option("quote", '"').option("escape", '"').option("multiLine", _breaks_inside_quotes(spark, path, enc))
           .schema(schema).csv(path))
-    if enc == FALLBACK_ENCODING:
+    if enc == FALLBACK_ENCODING:  # mostly files from Windows
         df = df.select(*[F.translate(F.col(f"`{c}`"), LATIN_CONTROLS, WINDOWS_CHARACTERS).alias(c) for c in df.columns])
     staged = new_run_dir(spark, "delimited")
     df.write.parquet(staged)
