@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,30 +17,21 @@ from polestat.llm.vocabulary import encode_plain, pre_tokens, ranges, read_ranks
 
 # Longer words are never kept as frequent ones, which bounds the bytes that are sent to every task.
 FREQUENT_LENGTH = 64
-# Different words that a task counts before it reports them, and texts that it cuts into words at a time.
-COUNTED = 300_000
+# Texts among which repeated words are counted, and texts that are cut into words at a time.
+COUNTED_TEXTS = 3000
 CUT_TEXTS = 1000
 
 
 def frequent_words(texts: DataFrame, n: int) -> DataFrame:
-    """The ``n`` most frequent pre-tokens. Every task counts all of its texts and reports its own most frequent ones."""
+    """The ``n`` most frequent pre-tokens, counted over all texts. A word counts where it stands twice or more among ``COUNTED_TEXTS``."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[str] = Counter()
-
-        def most_frequent() -> pa.RecordBatch:
-            top = seen.most_common(max(1, n // 4))
-            return pa.record_batch({"word": pa.array([word for word, _ in top], pa.string()), "n": pa.array([count for _, count in top], pa.int64())})
-
-        for texts in (batch["text"].slice(at, CUT_TEXTS) for batch in batches for at in range(0, len(batch), CUT_TEXTS)):
+        for texts in (batch["text"].slice(at, COUNTED_TEXTS) for batch in batches for at in range(0, len(batch), COUNTED_TEXTS)):
             words, places, _ = pre_tokens(texts)
-            for word, count in zip(words.to_pylist(), np.bincount(places, minlength=len(words)).tolist()):
-                seen[word] += count
-            if len(seen) > COUNTED:
-                yield most_frequent()
-                seen.clear()
+            counts = np.bincount(places, minlength=len(words))
+            repeated = pa.array(counts > 1)
+            yield pa.record_batch({"word": words.filter(repeated).cast(pa.string()), "n": pa.array(counts[counts > 1], pa.int64())})
             release_memory()
-        yield most_frequent()
 
     found = texts.mapInArrow(counted, "word string, n long").where(F.length("word") <= FREQUENT_LENGTH)
     return found.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(n).select("word")
