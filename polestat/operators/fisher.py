@@ -121,13 +121,13 @@ def polarity_counts(directions: DataFrame) -> DataFrame:
         F.count_if(F.col("dir_inc") < 0).alias("n_up"))
 
 
-def a95_circle(means: DataFrame, steps: int = 360) -> DataFrame:
-    """Points of each mean's 95% cone: ``steps + 1`` bearings 0..360 (generator, no join)."""
+def a95_circle(means: DataFrame, steps: int = 360, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Points of each mean's 95% cone: ``steps + 1`` bearings 0..360 (generator, no join). Columns in ``keep`` are repeated in each point."""
     m = means.filter(F.col("a95").isNotNull() & (F.col("a95") > 0) & F.col("mean_lat").isNotNull())
-    pts = m.select("sheet", "mean_lat", "mean_lon", "a95",
+    pts = m.select("sheet", *dict.fromkeys(("mean_lat", "mean_lon", "a95", *keep)),
                    F.explode(F.sequence(F.lit(0), F.lit(steps))).alias("bearing"))
     lat, lon = geo.destination("mean_lat", "mean_lon", "a95", F.col("bearing").cast("double"))
-    return pts.select("sheet", F.col("bearing").cast("int"), lon.alias("lon"), lat.alias("lat"))
+    return pts.select("sheet", F.col("bearing").cast("int"), *keep, lon.alias("lon"), lat.alias("lat"))
 
 
 def sheet_statistics(sites: DataFrame) -> DataFrame:
@@ -156,3 +156,39 @@ def sheet_statistics(sites: DataFrame) -> DataFrame:
     s = f.select("sheet", *cols.values(), "n_down", "n_up")
     return s.select("sheet", *FISHER_COLUMNS, "n_down", "n_up", psv_status().alias("psv_status"),
                     mean_summary().alias("summary"))
+
+
+def reversal_test(directions: DataFrame) -> DataFrame:
+    """(sheet, n_down, n_up, angle, critical, result): are a sheet's two polarities antipodal (McFadden and McElhinny, 1990)?
+
+    ``angle`` lies between the mean of the downward directions and the reverse
+    of the upward ones. It is compared with the critical angle at 95% confidence,
+    which also grades a passed test: A up to 5 degrees, B up to 10, C up to 20. Sheets with
+    fewer than two directions of either polarity are left out.
+    """
+    x, y, z = geo.unit_vector("dir_inc", "dir_dec")
+    down = F.col("dir_inc") >= 0
+    sums = directions.groupBy("sheet").agg(
+        F.count_if(down).alias("n_down"), F.count_if(~down).alias("n_up"),
+        *(F.sum(F.when(side, c)).alias(f"{name}{axis}") for name, side in (("d", down), ("u", ~down)) for axis, c in zip("xyz", (x, y, z))))
+
+    def length(name: str) -> F.Column:
+        return F.sqrt(sum((F.col(f"{name}{axis}") ** 2 for axis in "xyz"), F.lit(0.0)))
+
+    total = F.col("n_down") + F.col("n_up")
+    sums = sums.where("n_down > 1 and n_up > 1").withColumns({"r1": length("d"), "r2": length("u"), "n": total.cast("double")})
+    n, r1, r2 = F.col("n"), F.col("r1"), F.col("r2")
+    has_means = F.least(r1, r2) >= NULL_MEAN_TOL * n
+    # The angle by its half chord, which stays exact for small angles.
+    chord = F.sqrt(sum(((F.col(f"d{a}") / r1 + F.col(f"u{a}") / r2) ** 2 for a in "xyz"), F.lit(0.0)))
+    angle = F.degrees(2 * F.asin(F.least(chord / 2, F.lit(1.0))))
+    cosine = 1 - (n - r1 - r2) * (r1 + r2) / (r1 * r2) * (F.pow(F.lit(20.0), 1 / (n - 2)) - 1)
+    critical = F.when(cosine >= -1, F.degrees(F.acos(F.least(cosine, F.lit(1.0)))))
+
+    def rounded(value: F.Column) -> F.Column:
+        return F.when(has_means, F.when(value < 1e-4, 0.0).otherwise(value))
+
+    found = sums.select("sheet", "n_down", "n_up", rounded(angle).alias("angle"), rounded(critical).alias("critical"))
+    result = (F.when(F.col("critical").isNull(), "indeterminate").when(F.col("angle") > F.col("critical"), "negative")
+              .when(F.col("critical") <= 5, "A").when(F.col("critical") <= 10, "B").when(F.col("critical") <= 20, "C").otherwise("indeterminate"))
+    return found.withColumn("result", result)

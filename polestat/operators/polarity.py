@@ -24,14 +24,14 @@ def _dot(mx: str, my: str, mz: str) -> F.Column:
     return F.col("x") * F.col(mx) + F.col("y") * F.col(my) + F.col("z") * F.col(mz)
 
 
-def unify_polarity(vgps: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
-    """(sheet, n, n_flipped, mean_lon, mean_lat, k, a95) after polarity unification.
+def unified_sums(vgps: DataFrame, max_passes: int = MAX_PASSES) -> tuple[DataFrame, DataFrame]:
+    """The VGPs' unit vectors, and each sheet's vector sum (mx, my, mz) after polarity unification.
 
     Start from the plain vector sum; in each pass a VGP is flipped when its
     vector points away from the current mean, and the mean is recomputed from
     the flipped set. A sheet is done when no VGP changes side; the loop ends
     when every sheet is done or after ``max_passes`` passes. Sheets whose plain
-    sum has no direction are left out.
+    sum has no direction are left out. (px, py, pz) is the mean that the last sides were taken from.
     """
     spark = vgps.sparkSession
     shared_dir(spark)
@@ -66,7 +66,19 @@ def unify_polarity(vgps: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
                            "n_flipped")
         if changed == 0:
             break
+    return v, state
+
+
+def unified_vectors(vgps: DataFrame) -> DataFrame:
+    """(sheet, x, y, z) of every VGP on its sheet's common polarity: flipped ones are their antipodes."""
+    v, state = unified_sums(vgps)
+    sign = F.when(_dot("px", "py", "pz") < 0, F.lit(-1.0)).otherwise(F.lit(1.0))
+    return v.join(state, "sheet").select("sheet", *((F.col(c) * sign).alias(c) for c in "xyz"))
 
+
+def unify_polarity(vgps: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
+    """(sheet, n, n_flipped, mean_lon, mean_lat, k, a95) after polarity unification."""
+    _, state = unified_sums(vgps, max_passes)
     f = state.select("sheet", "n_flipped", fisher_from_sums(state, "n", "mx", "my", "mz").alias("f"))
     return f.select("sheet", F.col("f.n").alias("n"), "n_flipped", F.col("f.mean_lon").alias("mean_lon"),
                     F.col("f.mean_lat").alias("mean_lat"), F.col("f.k").alias("k"), F.col("f.a95").alias("a95"))

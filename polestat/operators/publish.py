@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from polestat.functions import fmt
 from polestat.functions.geo import wrap_180
-from polestat.functions.text import html_escape, html_unescape, normalize_grade, slugify
+from polestat.functions.text import html_escape, html_unescape, normalize_grade, slugify, strip_ws
 from polestat.operators.linking import link_pages, null_safe_join
 from polestat.operators.sites import SITE_COLUMNS, TEXT_COLUMNS
 
@@ -283,3 +283,62 @@ def stale_pages(poles: DataFrame, links: DataFrame, pages: DataFrame) -> DataFra
     differs = F.array_compact(F.array(*(F.when(F.col("has_summary") & apart(c), F.lit(c)) for c in SUMMARY_VALUES)))
     return (linked.join(poles.select("master_row", *SUMMARY_VALUES), "master_row").join(page_summaries(pages), "page")
             .select("master_row", "page", "has_summary", differs.alias("differs")))
+
+
+# --- assessment texts --------------------------------------------------------
+
+# Number and heading of each assessment section on a page; section 4 is the site table.
+ASSESSMENT_SECTIONS = {
+    "geological_context": (1, "Geological context"),
+    "magnetization_components": (2, "Magnetization components"),
+    "age_constraints": (3, "Age constraints"),
+    "psv_variation": (5, "PSV variation"),
+    "comparison_ab_poles": (6, "Comparison to A-/B-grade poles"),
+    "comparison_younger_poles": (7, "Comparison to younger poles"),
+}
+NOT_ENTERED = "<p>Not yet entered.</p>"
+
+
+def assessment_sections(links: DataFrame, notes: DataFrame) -> DataFrame:
+    """(pole_id, section, heading, filled, body): the written assessment of every linked pole as page sections.
+
+    Different texts of a section become one paragraph each, in code-point order. Sections without text say so.
+    """
+    sections = F.array(*(F.struct(F.lit(number).alias("section"), F.lit(heading).alias("heading")) for number, heading in ASSESSMENT_SECTIONS.values()))
+    wanted = links.select("pole_id").dropna().distinct().select("pole_id", F.inline(sections))
+    texts = F.array(*(F.struct(F.lit(number).alias("section"), strip_ws(column).alias("text")) for column, (number, _) in ASSESSMENT_SECTIONS.items()))
+    written = notes.select("pole_id", F.inline(texts)).where("text != ''")
+    paragraphs = F.transform(F.sort_array(F.collect_set("text")), lambda t: F.concat(F.lit("<p>"), html_escape(t), F.lit("</p>")))
+    bodies = written.groupBy("pole_id", "section").agg(F.array_join(paragraphs, "\n").alias("body"))
+    return wanted.join(bodies, ["pole_id", "section"], "left").select(
+        "pole_id", "section", "heading", F.col("body").isNotNull().alias("filled"), F.coalesce("body", F.lit(NOT_ENTERED)).alias("body"))
+
+
+# --- compilation table, line by line -----------------------------------------
+
+COMPILATION_TABLE = {"Terrane": "terrane", "Unit": "unit", "Age Ma": "age_ma", "Age min": "age_min", "Age max": "age_max", "Rating": "rating",
+                     "Site lon": "s_long", "Site lat": "s_lat", "Plon": "p_long", "Plat": "p_lat", "A95": "a95", "Reference": "reference"}
+
+
+def compilation_lines(rows: DataFrame) -> DataFrame:
+    """(terrane, pos, line) of each terrane's HTML table: a header line, one line per pole in order, and a count.
+
+    ``rows`` holds the cells of ``compilation_cells`` with ``page``, the exact terrane as ``group`` and the
+    place in it from 1 as ``pos``. No task holds a whole table.
+    """
+    def cell(column: str) -> F.Column:
+        text = F.col(column)
+        if column == "rating":
+            text = F.concat(F.lit('<span class="badge '), "grade_class", F.lit('">'), text, F.lit("</span>"))
+        if column == "unit":
+            link = F.concat(F.lit('<a href="../pole_assessments/'), html_escape("page"), F.lit('">'), text, F.lit("</a>"))
+            text = F.when(F.col("page") != "", link).otherwise(text)
+        tag = {"unit": '<td class="unit">', "reference": '<td class="ref">'}.get(column, "<td>")
+        return F.concat(F.lit(tag), text, F.lit("</td>"))
+
+    head = "<table><thead><tr>" + "".join(f"<th>{name}</th>" for name in COMPILATION_TABLE) + "</tr></thead><tbody>"
+    poles = rows.select(F.col("group").alias("terrane"), "pos", F.concat(F.lit("<tr>"), *map(cell, COMPILATION_TABLE.values()), F.lit("</tr>")).alias("line"))
+    n = F.col("n").cast("string")
+    foot = F.concat(F.lit('</tbody></table><p class="count">Showing '), n, F.lit(" of "), n, F.lit(" poles.</p>"))
+    ends = F.array(F.struct(F.lit(0).cast("long").alias("pos"), F.lit(head).alias("line")), F.struct((F.col("n") + 1).alias("pos"), foot.alias("line")))
+    return poles.unionByName(rows.groupBy(F.col("group").alias("terrane")).agg(F.count(F.lit(1)).alias("n")).select("terrane", F.inline(ends)))

@@ -178,3 +178,18 @@ def late_site_rows(cells: DataFrame, hours: float = 24.0) -> DataFrame:
     return (rows.join(starts, "sheet")
             .select("sheet", "row_idx", delay.alias("delay_hours"))
             .filter(F.col("delay_hours") > hours))
+
+
+def lost_site_columns(cells: DataFrame) -> DataFrame:
+    """(header_slug, reason, canonical, n_sheets, n_values): data that the canonical site table leaves out, by header.
+
+    A column is lost when its header is unknown, or when another column of the
+    sheet already supplies its canonical column. Empty columns lose nothing.
+    """
+    values = cells.where(~is_blank("value")).select("sheet", "row_idx", "col_pos", "header", "value").distinct()
+    filled = values.groupBy("sheet", "col_pos", "header").agg(F.count(F.lit(1)).alias("n_values"))
+    column = ["sheet", "col_pos", "header"]
+    lost = (resolve_site_headers(cells).where("not used").join(drop_empty_site_columns(cells), column, "left_anti").join(filled, column))
+    reason = F.when(F.col("canonical").isNull(), "unknown header").otherwise("repeated column")
+    return lost.groupBy(slugify("header").alias("header_slug"), reason.alias("reason")).agg(
+        F.max("canonical").alias("canonical"), F.count_distinct("sheet").alias("n_sheets"), F.sum("n_values").alias("n_values"))

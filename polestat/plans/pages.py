@@ -11,7 +11,7 @@ from polestat.operators import linking as L
 from polestat.operators import publish as PU
 from polestat.operators import sites as S
 from polestat.operators.poles import age_fraction_join
-from polestat.operators.ranking import global_positions
+from polestat.operators.ranking import global_positions, positions_within
 from polestat.sources.tables import read_table
 
 # Default query of the compilation search box.
@@ -54,6 +54,20 @@ def compilation_fragment(spark: SparkSession, base_dir: str) -> DataFrame:
                                                F.concat_ws("\n", head, F.col("tr"), foot).alias("html"))
 
 
+def compilation_fragment_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The lines of each terrane's compilation table in HTML."""
+    poles = _poles(spark, base_dir)
+    places = positions_within(poles.select("master_row", "age_ma", F.col("terrane").alias("group")), "group",
+                              [F.col("age_ma").asc_nulls_last(), F.col("master_row").asc()]).select("master_row", "group", "pos")
+    pages = L.link_pages_compilation(poles, _pages(spark, base_dir))
+    return PU.compilation_lines(PU.compilation_cells(poles).join(pages, "master_row").join(places, "master_row"))
+
+
+def publish_assessment_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The written assessment of every linked pole as the numbered sections of its page."""
+    return PU.assessment_sections(read_table(spark, base_dir, "sheet_links"), read_table(spark, base_dir, "assessment_notes"))
+
+
 def write_compilation_fragments(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, object]:
     """Write the fragments as a (terrane, n_rows, html) table and return the row count per terrane."""
     path = f"{out_dir.rstrip('/')}/compilation_fragments"

@@ -10,7 +10,9 @@ from polestat.operators import fisher as FI
 from polestat.operators import polarity as PO
 from polestat.operators import publish as PU
 from polestat.operators import qc as QC
+from polestat.operators import scatter
 from polestat.operators import sites as S
+from polestat.session import new_run_dir
 from polestat.sources.tables import read_table
 
 
@@ -134,10 +136,31 @@ def write_sheet_statistics(spark: SparkSession, base_dir: str, out_dir: str) ->
     circle_path = f"{out_dir.rstrip('/')}/a95_circles"
     sheet_vgp_statistics(spark, base_dir).write.mode("overwrite").parquet(stats_path)
     stats = spark.read.parquet(stats_path)
-    FI.a95_circle(stats).write.mode("overwrite").parquet(circle_path)
+    FI.a95_circle(stats, keep=("n", "mean_lon", "mean_lat", "a95")).write.mode("overwrite").parquet(circle_path)
     return {"sheet_statistics": stats_path, "a95_circles": circle_path}
 
 
+def sheet_statistics_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The A95 circles as written beside the statistics table of all sheets, each point with its sheet's mean."""
+    written = write_sheet_statistics(spark, base_dir, new_run_dir(spark, "sheet-statistics"))
+    return spark.read.parquet(written["a95_circles"])
+
+
+def lost_site_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Site data that the canonical table leaves out, by header and reason."""
+    return S.lost_site_columns(_cells(spark, base_dir))
+
+
+def reversal_test(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each sheet's downward and upward directions are antipodal."""
+    return FI.reversal_test(S.direction_rows(_sites(spark, base_dir)))
+
+
+def scatter_cutoff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each sheet's mean VGP and dispersion without transitional VGPs."""
+    return scatter.scatter_cutoff(PO.unified_vectors(S.vgp_rows(_sites(spark, base_dir))))
+
+
 # Canonical site rows in plain SQL: header slug → canonical name, smallest
 # column position per name, numbers only where the whole trimmed text is a
 # plain decimal number. Used by the SQL statements of the site jobs below.
