@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from polestat.functions.text import is_blank, simple_slug, slugify
+from polestat.functions.text import clean_text, is_blank, simple_slug, slugify
 from polestat.operators.joins import contains_join
 
 # Slug values that stand for a missing key.
@@ -20,6 +20,9 @@ EMPTY_SLUGS = ["", "nan"]
 # Minimum token length used by the two-token page fallback.
 TOKEN_MIN_LENGTH = 4
 
+# Workbooks cut sheet names at this length.
+SHEET_NAME_LENGTH = 31
+
 
 def page_stems(pages: DataFrame) -> DataFrame:
     """(page, stem): file name without a final '.html'."""
@@ -192,3 +195,56 @@ def link_outcomes(links: DataFrame, cells: DataFrame, pages: DataFrame) -> DataF
 
 def link_outcome_counts(links: DataFrame, cells: DataFrame, pages: DataFrame) -> DataFrame:
     return link_outcomes(links, cells, pages).groupBy("outcome").agg(F.count(F.lit(1)).alias("n"))
+
+
+def slug_words(slug) -> F.Column:
+    """The distinct words of a slug; none for an empty one."""
+    return F.array_distinct(F.filter(F.split(slug, "_"), lambda w: w != ""))
+
+
+def similar_slugs(left: DataFrame, right: DataFrame) -> DataFrame:
+    """(left, right, score) for slugs that share at least half of the words that either has.
+
+    ``left`` and ``right`` hold distinct slugs in a column of that name. Two such slugs
+    have one of their rarer words in common: of n words, the int(n / 2) + 1 rarest are enough. Only slugs
+    that share one of those are compared, so a word in every name brings no pairs.
+    """
+    def words(df: DataFrame, side: str) -> DataFrame:
+        return df.select(side, F.explode(slug_words(side)).alias("word"))
+
+    counts = words(left, "left").select("word").unionAll(words(right, "right").select("word")).groupBy("word").agg(F.count("*").alias("n"))
+
+    def by_rare_word(df: DataFrame, side: str) -> DataFrame:
+        ranked = words(df, side).join(counts, "word").groupBy(side).agg(F.array_sort(F.collect_list(F.struct("n", "word"))).alias("ranked"))
+        rarest = F.slice("ranked", F.lit(1), F.floor(F.size("ranked") / 2).cast("int") + 1)
+        return ranked.select(side, F.explode(rarest["word"]).alias("word"))
+
+    pairs = by_rare_word(left, "left").join(by_rare_word(right, "right"), "word").select("left", "right").distinct()
+    a, b = slug_words("left"), slug_words("right")
+    return pairs.withColumn("score", F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))).where("score >= 0.5")
+
+
+def draft_sheet_links(poles: DataFrame, cells: DataFrame, sites: DataFrame) -> DataFrame:
+    """(master_row, sheet, score, match_status, sheet_rows): for each pole the sheet whose name fits its unit best.
+
+    A sheet of the same slug comes first, then the one that shares the most words,
+    then the one that names more of the pole's reference, then the first by name.
+    """
+    sheets = sheet_slugs(cells)
+    named = poles.select("master_row", slugify(F.substring(clean_text("unit"), 1, SHEET_NAME_LENGTH)).alias("left"),
+                         slug_words(slugify("reference")).alias("cited"))
+    similar = similar_slugs(named.select("left").distinct(), sheets.select(F.col("slug").alias("right")))
+    # All but the reference is decided once for each unit name.
+    fit = F.struct((F.col("left") == F.col("right")).alias("same"), "score")
+    best = similar.groupBy("left").agg(F.max(fit).alias("fit"))
+    similar = similar.join(best, "left").where(fit == F.col("fit")).select("left", "right", "fit")
+    cited = F.size(F.array_intersect(slug_words("right"), "cited"))
+    found = (named.join(similar, "left").join(sheets, F.col("right") == F.col("slug"))
+             .groupBy("master_row").agg(F.min(F.struct((-cited).alias("uncited"), "sheet", "fit")).alias("best"))
+             .select("master_row", "best.sheet", "best.fit.*"))
+    rows = sites.groupBy("sheet").agg(F.count("*").alias("n"))
+    drafted = poles.select("master_row").join(found.join(rows, "sheet", "left"), "master_row", "left")
+    sheet_rows = F.when(F.col("sheet").isNotNull(), F.coalesce("n", F.lit(0)))
+    status = (F.when(F.col("sheet").isNull(), "missing").when(~F.col("same"), "uncertain")
+              .when(sheet_rows == 0, "exact_empty").otherwise("exact"))
+    return drafted.select("master_row", "sheet", "score", status.alias("match_status"), sheet_rows.cast("bigint").alias("sheet_rows"))
