@@ -34,11 +34,13 @@ class PerfectHash(NamedTuple):
 
     On each level the keys left over are hashed to twice as many places. A key
     alone at its place sets the place's bit and is done. A key's number is the
-    count of bits set before its own, over all levels.
+    count of bits set before its own, over all levels. ``bits`` holds 64 of them in each
+    element and ``before`` the count up to each element, so a lookup takes the same time in any index.
     """
 
     sizes: np.ndarray
     bits: np.ndarray
+    before: np.ndarray
 
     @classmethod
     def of(cls, keys: np.ndarray) -> PerfectHash:
@@ -49,18 +51,20 @@ class PerfectHash(NamedTuple):
             alone = np.bincount(at.astype(np.int64), minlength=2 * len(keys)) == 1
             levels.append(alone)
             keys = keys[~alone[at.astype(np.int64)]]
-        return cls(np.array([len(x) for x in levels], np.int64), np.packbits(np.concatenate([*levels, np.zeros(0, bool)])))
+        sizes = np.array([len(x) for x in levels], np.int64)
+        bits = np.packbits(np.concatenate([*levels, np.zeros(-sizes.sum() % 64, bool)]), bitorder="little").view("<u8")
+        counts = np.bitwise_count(bits).astype(np.int64)
+        return cls(sizes, bits, np.cumsum(counts) - counts)
 
     def numbers(self, keys: np.ndarray) -> np.ndarray:
         """The number of each key. A key that was not among the hashed ones gets any number, or -1."""
-        bits = np.unpackbits(self.bits, count=int(self.sizes.sum())).astype(bool)
-        before = np.cumsum(bits) - bits
         found = np.full(len(keys), -1, np.int64)
         start = 0
         for level, size in enumerate(self.sizes):
             at = start + (mixed(keys, level) % np.uint64(size)).astype(np.int64)
-            hit = (found < 0) & bits[at]
-            found[hit] = before[at[hit]]
+            element, own = self.bits[at >> 6], np.uint64(1) << (at & 63).astype(np.uint64)
+            hit = (found < 0) & (element & own != 0)
+            found[hit] = self.before[at[hit] >> 6] + np.bitwise_count(element[hit] & own[hit] - np.uint64(1))
             start += size
         return found
 
@@ -79,6 +83,7 @@ class Shard(NamedTuple):
     keyed: np.ndarray
     sizes: np.ndarray
     bits: np.ndarray
+    before: np.ndarray
     slots: np.ndarray
 
     @classmethod
@@ -96,7 +101,7 @@ class Shard(NamedTuple):
 
         A key that is not in the file passes the fingerprint once in 2**32 times.
         """
-        numbers = PerfectHash(self.sizes, self.bits).numbers(keys)
+        numbers = PerfectHash(self.sizes, self.bits, self.before).numbers(keys)
         slots = self.slots[numbers] if len(self.slots) else np.zeros((len(keys), 3), np.uint32)
         known = (numbers >= 0) & (slots[:, 0] == mixed(keys, 99) >> np.uint64(32))
         return slots[:, 1].astype(np.int64), np.where(known, slots[:, 2], 0).astype(np.int64)
@@ -119,9 +124,12 @@ def read_index(path: str) -> Shard:
         return Shard(**found)
 
 
-def documents_with_key(path: str, key: int) -> list[np.ndarray]:
-    """The ids of the documents with a key, read from their places in one file; a reader's view without Spark."""
-    index = read_index(path)
+def documents_with_key(path: str, key: int, index: Shard | None = None) -> list[np.ndarray]:
+    """The ids of the documents with a key, read from their places in one file; a reader's view without Spark.
+
+    For many keys, read the file's ``index`` once and hand it over.
+    """
+    index = index or read_index(path)
     (first,), (count,) = index.find(np.array([key]))
     kind = np.dtype(str(index.dtype))
     store, name = fs.FileSystem.from_uri(f"{path}.ids")

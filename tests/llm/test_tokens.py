@@ -68,14 +68,15 @@ def test_token_files_round_trip(spark, tokenizer_dir, odd_docs, tmp_path):
     assert [r["start"] for r in rows] == [sum(sizes[:i]) for i in range(len(sizes))]
     keys = [r["doc_id"] for r in rows]
     assert keys == sorted(keys, key=lambda k: (k is not None, k or 0))
-    found = [ids for s in shards.collect() for ids in token_files.documents_with_key(s["path"], 3)]
+    found = [ids for s in shards.collect() for ids in token_files.documents_with_key(s["path"], 3, token_files.read_index(s["path"]))]
     assert len(found) == 2 and not any(len(token_files.documents_with_key(s["path"], 10 ** 12)) for s in shards.collect())
     assert token_files.read_token_files(spark, token_files.write_token_files(odd_docs.limit(0), str(tmp_path / "none"), file)).count() == 0
 
 
 def test_perfect_hash_is_minimal():
-    keys = np.random.default_rng(1).choice(10 ** 9, 5000, replace=False)
-    assert sorted(token_files.PerfectHash.of(keys).numbers(keys).tolist()) == list(range(5000))
+    for n in (0, 1, 64, 5000):
+        keys = np.random.default_rng(1).choice(10 ** 9, n, replace=False)
+        assert sorted(token_files.PerfectHash.of(keys).numbers(keys).tolist()) == list(range(n))
 
 
 def test_blanks_by_the_million(spark, tokenizer_dir):
