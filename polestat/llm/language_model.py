@@ -117,14 +117,21 @@ class Weights:
         rows = choices.rows.ravel()
         order = np.argsort(rows)
         rows = rows[order]
-        last = np.flatnonzero(np.diff(rows, append=-1))
-        # Sums over equal rows, as differences of running sums.
-        sums = np.cumsum(np.ascontiguousarray(error.T).take(order // choices.rows.shape[1], axis=1), axis=1)
-        gradient = np.diff(sums.take(last, axis=1), axis=1, prepend=0).T
-        rows = rows[last]
-        seen = self.seen[rows] + np.square(gradient).sum(axis=1)
+        first = np.flatnonzero(np.diff(rows, prepend=-1))
+        sizes = np.diff(first, append=len(rows))
+        source = order // choices.rows.shape[1]
+        # Most rows occur once in a step; only the others need sums.
+        gradient = error.take(source[first], axis=0)
+        shared = np.flatnonzero(sizes > 1)
+        if len(shared):
+            parts = error.take(source[ranges(first[shared], first[shared] + sizes[shared])], axis=0)
+            gradient[shared] = np.add.reduceat(parts, np.cumsum(sizes[shared]) - sizes[shared], axis=0)
+        rows = rows[first]
+        seen = self.seen[rows] + np.einsum("ij,ij->i", gradient, gradient)
         self.seen[rows] = seen
-        self.values[rows] = np.clip(self.values.take(rows, axis=0) + RATE * gradient / np.sqrt(seen + 1e-6)[:, None], -LARGEST, LARGEST)
+        gradient *= (RATE / np.sqrt(seen + np.float32(1e-6)))[:, None]
+        gradient += self.values.take(rows, axis=0)
+        self.values[rows] = np.clip(gradient, -LARGEST, LARGEST, out=gradient)
 
 
 class LanguageModel(NamedTuple):
