@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polestat.operators import qc
+from polestat.operators.assessment import coeval_figures
 
 
 def broadcasts_multiplied_rows(df: DataFrame) -> bool:
@@ -28,5 +29,9 @@ def poles(spark) -> DataFrame:
         *((F.col("id") * 1.0).alias(c) for c in ("age_ma", "age_min", "age_max", "p_lat", "p_long", "a95")))
 
 
+def test_figures_of_coeval_poles(poles):
+    assert not broadcasts_multiplied_rows(coeval_figures(poles))
+
+
 def test_younger_poles(poles):
     assert not broadcasts_multiplied_rows(qc.younger_poles(poles))
