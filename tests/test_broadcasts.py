@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from polestat.operators import qc
+from polestat.operators import linking, qc
 from polestat.operators.assessment import coeval_figures
 
 
@@ -29,9 +29,33 @@ def poles(spark) -> DataFrame:
         *((F.col("id") * 1.0).alias(c) for c in ("age_ma", "age_min", "age_max", "p_lat", "p_long", "a95")))
 
 
+@pytest.fixture(scope="module")
+def links(poles) -> DataFrame:
+    return poles.select("master_row", F.format_string("unit_%d", "master_row").alias("pole_id"), "unit")
+
+
+@pytest.fixture(scope="module")
+def pages(spark) -> DataFrame:
+    return spark.range(50).select(F.format_string("unit_%d_dykes.html", "id").alias("page"))
+
+
 def test_figures_of_coeval_poles(poles):
     assert not broadcasts_multiplied_rows(coeval_figures(poles))
 
 
 def test_younger_poles(poles):
     assert not broadcasts_multiplied_rows(qc.younger_poles(poles))
+
+
+def test_pages_of_the_compilation(poles, pages):
+    found = linking.link_pages_compilation(poles, pages)
+    assert not broadcasts_multiplied_rows(linking.texts_containing(
+        poles.select(F.array(F.lower("unit")).alias("need")), linking.page_stems(pages), "need", "page", "stem"))
+    assert {r.master_row: r.page for r in found.collect()} == {i: f"unit_{i}_dykes.html" for i in range(50)}
+
+
+def test_unique_page_links(links, pages):
+    found = {r.pole_id: (r.n_pages, r.status) for r in linking.unique_page_links(links, pages).collect()}
+    assert found["unit_7"] == (1, "linked")
+    # unit_4 is also part of unit_40 to unit_49.
+    assert found["unit_4"] == (11, "several pages")
