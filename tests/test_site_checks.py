@@ -139,3 +139,20 @@ def test_master_text_reads_back(spark, tmp_path):
     assert [r[1] for r in csv.reader(lines[1:], delimiter=";")] == ["a, b", 'say "x"; y']
     with pytest.raises(ValueError, match="no pole"):
         write_master_text(master.limit(0), str(tmp_path / "none"))
+
+
+def test_site_table_takes_the_first_column_of_a_repeated_name(spark):
+    cells = spark.createDataFrame([
+        ("a", 1, 0, "Dec", "10"), ("a", 1, 3, "dec_ti", "20"), ("a", 1, 4, "VGP lat", "5"),
+        # No cell in the first column of declinations, and a blank one.
+        ("a", 2, 3, "dec_ti", "21"), ("a", 2, 4, "VGP lat", "6"),
+        ("a", 3, 0, "Dec", " "), ("a", 3, 3, "dec_ti", "22"),
+        ("b", 1, 3, "dec_ti", "30"), ("b", 2, 5, "other", "x"), ("b", 3, 3, "dec_ti", " ")], CELL)
+    rows = sites.canonical_site_rows(cells)
+    assert {(r.sheet, r.row_idx): (r.dir_dec, r.vgp_lat) for r in rows.collect()} == {
+        ("a", 1): (10.0, 5.0), ("a", 2): (None, 6.0), ("a", 3): (None, None), ("b", 1): (30.0, None), ("b", 2): (None, None)}
+    # Cells are far more than rows: they are summed up to rows before any join.
+    plan = rows._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    join = min(d for d, line in zip(depth, plan) if "Join " in line)
+    assert not any("Aggregate" in line and d < join for d, line in zip(depth, plan))
