@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import chain, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -68,7 +68,7 @@ class Classes(NamedTuple):
 
 
 class Choices(NamedTuple):
-    """The choices that lead to some tokens: the token of each, its class, the member chosen and the rows of its features."""
+    """The choices that lead to some tokens: the token of each, its class, the member chosen and, for each feature, its row."""
 
     tokens: np.ndarray
     nodes: np.ndarray
@@ -76,6 +76,11 @@ class Choices(NamedTuple):
     rows: np.ndarray
 
 
+def places_of(choices: Choices) -> np.ndarray:
+    """The place of each chosen member in a table with a row of members for each choice."""
+    return np.arange(len(choices.members)) * CLASSES + choices.members
+
+
 class Weights:
     """Weights of hashed features. A choice's features are its class with the last word, with the last two, and with the second last alone."""
 
@@ -90,36 +95,50 @@ class Weights:
         """The choices for the tokens ``at`` some places of a sequence of word numbers that has two more before each."""
         a, b = (sequence[at - n].astype(np.uint64) + np.uint64(1) for n in (1, 2))
         one, two, three, four = MULTIPLIERS
-        features = np.column_stack([a * one, a * one + b * two, b * three])
+        features = np.stack([a * one, a * one + b * two, b * three])
         features ^= features >> np.uint64(29)
         words = sequence[at]
         first, last = self.classes.starts[words], self.classes.starts[words + 1]
         tokens, places = np.repeat(np.arange(len(at)), last - first), ranges(first, last)
         nodes = self.classes.nodes[places]
-        rows = (features[tokens] + (nodes.astype(np.uint64) * four)[:, None]) * one >> np.uint64(64 - ROW_BITS)
-        return Choices(tokens, nodes, self.classes.members[places], rows.astype(np.int32))
-
-    def chances(self, choices: Choices) -> np.ndarray:
-        """The probabilities of all members for each choice."""
+        rows = features.take(tokens, axis=1)
+        rows += nodes.astype(np.uint64) * four
+        rows *= one
+        rows >>= np.uint64(64 - ROW_BITS)
+        return Choices(tokens, nodes, self.classes.members[places], rows.astype(np.int64))
+
+    def odds(self, choices: Choices) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The odds of all members for each choice, their sum, and the logarithm of the chosen member's odds."""
         out = self.classes.priors.take(choices.nodes, axis=0)
-        for rows in choices.rows.T:
+        for rows in choices.rows:
             out += self.values.take(rows, axis=0)
+        chosen = out.ravel().take(places_of(choices))
         np.exp(out, out=out)
-        out /= (out @ np.ones(CLASSES, np.float32))[:, None]
+        return out, out @ np.ones(CLASSES, np.float32), chosen
+
+    def chances(self, choices: Choices) -> np.ndarray:
+        """The probabilities of all members for each choice."""
+        out, total, _ = self.odds(choices)
+        out /= total[:, None]
         return out
 
+    def log_chances(self, choices: Choices) -> np.ndarray:
+        """The logarithm of each choice's probability."""
+        _, total, chosen = self.odds(choices)
+        return chosen - np.log(total)
+
     def learn(self, choices: Choices) -> None:
         """One gradient step on the probability of some choices; a row's steps get shorter the more it has been moved."""
         if not len(choices.tokens):
             return
-        error = -self.chances(choices)
-        error[np.arange(len(error)), choices.members] += 1
-        rows = choices.rows.ravel()
-        order = np.argsort(rows)
-        rows = rows[order]
+        error = self.chances(choices)
+        np.negative(error, out=error)
+        error.ravel()[places_of(choices)] += 1
+        # Sorted by row; the lower bits tell the choice.
+        keys = np.sort(((choices.rows << 32) + np.arange(len(error))).ravel())
+        rows, source = keys >> 32, keys & 0xFFFFFFFF
         first = np.flatnonzero(np.diff(rows, prepend=-1))
         sizes = np.diff(first, append=len(rows))
-        source = order // choices.rows.shape[1]
         # Most rows occur once in a step; only the others need sums.
         gradient = error.take(source[first], axis=0)
         shared = np.flatnonzero(sizes > 1)
@@ -181,7 +200,7 @@ def sequence_of(texts: list[list[bytes]], numbers: dict[bytes, int]) -> tuple[np
     starts = np.cumsum(sizes + 2) - sizes
     at = ranges(starts, starts + sizes)
     sequence = np.full(int((sizes + 2).sum()), blank, np.int64)
-    sequence[at] = np.fromiter((n for t in texts for n in map(numbers.get, t, repeat(0))), np.int64, len(at))
+    sequence[at] = np.fromiter(map(numbers.get, chain.from_iterable(texts), repeat(0)), np.int64, len(at))
     return sequence, at
 
 
@@ -288,9 +307,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, text_col: str = "text") -
             logs = np.zeros(len(at))
             for first in range(0, len(at), STEP_TOKENS):
                 choices = weights.choices(sequence, at[first:first + STEP_TOKENS])
-                chosen = np.log(weights.chances(choices)[np.arange(len(choices.tokens)), choices.members])
                 some = logs[first:first + STEP_TOKENS]
-                some += np.bincount(choices.tokens, chosen, len(some))
+                some += np.bincount(choices.tokens, weights.log_chances(choices), len(some))
             unknown = sequence[at] == 0
             found = (sizes, np.bincount(text, unknown, len(block)).astype(np.int64), np.bincount(text, log_counts[sequence[at]], len(block)),
                      np.bincount(text, logs, len(block)) / np.log(10))

@@ -47,6 +47,15 @@ def test_probabilities_of_all_next_words_add_up_to_one():
     assert total == pytest.approx(1, abs=1e-4)
 
 
+def test_logarithms_of_chosen_members():
+    weights = language_model.Weights.zero(language_model.Classes.of(np.arange(1, 200)))
+    sequence = np.random.default_rng(2).integers(0, 199, 500)
+    choices = weights.choices(sequence, np.arange(2, 500))
+    weights.learn(choices)
+    chosen = weights.chances(choices)[np.arange(len(choices.nodes)), choices.members]
+    assert weights.log_chances(choices) == pytest.approx(np.log(chosen), abs=1e-5)
+
+
 def test_word_order_is_learned(spark):
     # Made-up sentences: every word decides the next one.
     rng = np.random.default_rng(3)
