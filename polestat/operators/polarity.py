@@ -1,13 +1,15 @@
 """Common-polarity Fisher means: reversed VGPs flipped to their antipodes.
 
-The iteration runs for all sheets at once. Each pass is one hash aggregate of
-the VGP vectors against the current per-sheet mean (a table of one row per
+The iteration runs for all open sheets at once. Each pass is one hash aggregate of
+their VGP vectors against the current per-sheet mean (a table of one row per
 sheet). The per-sheet state is checkpointed to the shared folder after each pass so the plan stays short; the VGP vectors are
 checkpointed once and re-read by every pass.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from polestat.session import shared_dir
 
 # Upper bound on flip-and-recompute passes.
 MAX_PASSES = 20
+# Sheets up to which their means are sent to every task, about 150 bytes each.
+SENT_SHEETS = 100_000
 NULL_MEAN_TOL = 1e-12
 
 
@@ -29,7 +33,7 @@ def unified_sums(vgps: DataFrame, max_passes: int = MAX_PASSES) -> tuple[DataFra
 
     Start from the plain vector sum; in each pass a VGP is flipped when its
     vector points away from the current mean, and the mean is recomputed from
-    the flipped set. A sheet is done when no VGP changes side; the loop ends
+    the flipped set. A sheet is done when no VGP changes side, and later passes leave it out; the loop ends
     when every sheet is done or after ``max_passes`` passes. Sheets whose plain
     sum has no direction are left out. (px, py, pz) is the mean that the last sides were taken from.
     """
@@ -47,26 +51,28 @@ def unified_sums(vgps: DataFrame, max_passes: int = MAX_PASSES) -> tuple[DataFra
                      F.lit(True).alias("first"), F.lit(0).cast("bigint").alias("n_flipped"))
              .checkpoint(eager=True))
 
+    done = []
+    n_open = state.count()
     for _ in range(max_passes):
-        j = v.join(state, "sheet")
+        # Few open sheets are sent to the vectors, which then need no shuffle.
+        j = v.join(F.broadcast(state) if n_open <= SENT_SHEETS else state, "sheet")
         prev_side = F.when(F.col("first"), F.lit(False)).otherwise(_dot("px", "py", "pz") < 0)
         side = _dot("mx", "my", "mz") < 0
         sign = F.when(side, F.lit(-1.0)).otherwise(F.lit(1.0))
         nxt = j.groupBy("sheet").agg(
             F.first("n").alias("n"),
-            F.sum(F.col("x") * sign).alias("nx"), F.sum(F.col("y") * sign).alias("ny"),
-            F.sum(F.col("z") * sign).alias("nz"),
+            F.sum(F.col("x") * sign).alias("mx"), F.sum(F.col("y") * sign).alias("my"),
+            F.sum(F.col("z") * sign).alias("mz"),
             F.first("mx").alias("px"), F.first("my").alias("py"), F.first("mz").alias("pz"),
-            F.count_if(side).alias("n_flipped"),
+            F.lit(False).alias("first"), F.count_if(side).alias("n_flipped"),
             F.count_if(side != prev_side).alias("_changed"))
         nxt = nxt.checkpoint(eager=True)
-        changed = nxt.agg(F.sum("_changed")).first()[0] or 0
-        state = nxt.select("sheet", "n", F.col("nx").alias("mx"), F.col("ny").alias("my"),
-                           F.col("nz").alias("mz"), "px", "py", "pz", F.lit(False).alias("first"),
-                           "n_flipped")
-        if changed == 0:
+        done.append(nxt.where("_changed = 0").drop("_changed"))
+        state = nxt.where("_changed > 0").drop("_changed")
+        n_open = state.count()
+        if n_open == 0:
             break
-    return v, state
+    return v, reduce(DataFrame.unionByName, done, state)
 
 
 def unified_vectors(vgps: DataFrame) -> DataFrame:

@@ -156,3 +156,15 @@ def test_site_table_takes_the_first_column_of_a_repeated_name(spark):
     depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
     join = min(d for d, line in zip(depth, plan) if "Join " in line)
     assert not any("Aggregate" in line and d < join for d, line in zip(depth, plan))
+
+
+def test_polarity_with_few_and_many_open_sheets(spark, monkeypatch):
+    from polestat.operators import polarity
+
+    vgps = spark.createDataFrame([("one way", 80.0, 10.0), ("one way", 82.0, 20.0), ("one way", 78.0, 15.0), ("two ways", 80.0, 10.0),
+                                  ("two ways", 82.0, 20.0), ("two ways", 78.0, 15.0), ("two ways", -79.0, 190.0)], "sheet string, vgp_lat double, vgp_lon double")
+    for sent in (0, 10):
+        monkeypatch.setattr(polarity, "SENT_SHEETS", sent)
+        found = {r.sheet: r for r in polarity.unify_polarity(vgps).collect()}
+        assert {s: (r.n, r.n_flipped) for s, r in found.items()} == {"one way": (3, 0), "two ways": (4, 1)}
+        assert all(79 < r.mean_lat < 81 for r in found.values())
