@@ -119,3 +119,16 @@ def test_references_repaired_where_damaged(spark):
     texts = ["Ã–berg 1999; Li  2000", "Öberg 1999;Öberg 1999; ", "Ã–berg 1999; Öberg 1999", "Köln ü; â€œQuoteâ€\x9d", None, "Ελ Ã–", "nan"]
     rows = poles.reference_list(spark.createDataFrame([pole(i, reference=t) for i, t in enumerate(texts)], POLE)).collect()
     assert {r["entry"]: (r["n_poles"], r["n_repaired"]) for r in rows} == {"Öberg 1999": (3, 2), "Li 2000": (1, 0), "Köln ü": (1, 0), "“Quote”": (1, 1), "Ελ Ã–": (1, 0)}
+
+
+def test_units_with_a_sheet_of_their_name_are_not_compared_by_words(spark, monkeypatch):
+    from polestat.operators import linking
+
+    compared = []
+    search = linking.similar_slugs
+    monkeypatch.setattr(linking, "similar_slugs", lambda left, right: compared.extend(r.left for r in left.collect()) or search(left, right))
+    poles = spark.createDataFrame([(1, "North Dyke", "x"), (2, "Big North Dyke", "x"), (3, "Other", "x")], "master_row long, unit string, reference string")
+    sheets = spark.createDataFrame([("North dyke",)], "sheet string")
+    found = {r.master_row: (r.sheet, r.match_status) for r in linking.draft_sheet_links(poles, sheets, sheets).collect()}
+    assert found == {1: ("North dyke", "exact"), 2: ("North dyke", "uncertain"), 3: (None, "missing")}
+    assert sorted(compared) == ["big_north_dyke", "other"]
