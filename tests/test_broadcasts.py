@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from polestat.operators import linking, qc
+from polestat.operators import linking, publish, qc
 from polestat.operators.assessment import coeval_figures
 
 
@@ -59,3 +59,12 @@ def test_unique_page_links(links, pages):
     assert found["unit_7"] == (1, "linked")
     # unit_4 is also part of unit_40 to unit_49.
     assert found["unit_4"] == (11, "several pages")
+
+
+@pytest.mark.parametrize("job", ["link_pages", "link_pages_map", "link_pages_compilation", "stale_pages"])
+def test_page_links_broadcast_no_table(job, poles, links, pages):
+    with_text = pages.withColumn("html", F.lit(""))
+    df = {"link_pages": lambda: linking.link_pages(links, pages), "link_pages_map": lambda: linking.link_pages_map(poles, pages),
+          "link_pages_compilation": lambda: linking.link_pages_compilation(poles, pages),
+          "stale_pages": lambda: publish.stale_pages(poles, links, with_text)}[job]()
+    assert "BroadcastExchange" not in df._jdf.queryExecution().executedPlan().toString()
