@@ -92,7 +92,7 @@ def map_markers(spark: SparkSession, base_dir: str) -> DataFrame:
         fmt.fixed_or_dash("p_long", 2).alias("p_lon_text"), fmt.fixed_or_dash("a95", 1).alias("a95_text"),
         marker.alias("marker"))
     m = age_fraction_join(m, "age_ma", "age_fraction")
-    return m.join(links, "master_row").select(
+    return m.join(shuffled(links), "master_row").select(
         "master_row", "label", "s_lat", "s_long", "age_text", "s_lat_text", "s_lon_text", "p_lat_text",
         "p_lon_text", "a95_text", "marker", "age_fraction", "page")
 
