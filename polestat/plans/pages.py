@@ -34,7 +34,7 @@ def compilation_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     links = L.link_pages_compilation(poles, _pages(spark, base_dir))
     ranked = global_positions(poles.select("master_row", "age_ma"),
                               [F.col("age_ma").asc_nulls_last(), F.col("master_row").asc()], out="sort_pos")
-    j = cells.join(links, "master_row").join(ranked.select("master_row", "sort_pos"), "master_row")
+    j = cells.join(shuffled(links), "master_row").join(shuffled(ranked.select("master_row", "sort_pos")), "master_row")
     return j.select("master_row", "sort_pos", "terrane", "unit", "age_ma", "age_min", "age_max", "rating",
                     "grade_class", "s_lat", "s_long", "p_lat", "p_long", "a95", "reference", "page")
 
@@ -61,7 +61,7 @@ def compilation_fragment_text(spark: SparkSession, base_dir: str) -> DataFrame:
     places = positions_within(poles.select("master_row", "age_ma", F.col("terrane").alias("group")), "group",
                               [F.col("age_ma").asc_nulls_last(), F.col("master_row").asc()]).select("master_row", "group", "pos")
     pages = L.link_pages_compilation(poles, _pages(spark, base_dir))
-    return PU.compilation_lines(PU.compilation_cells(poles).join(pages, "master_row").join(places, "master_row"))
+    return PU.compilation_lines(PU.compilation_cells(poles).join(shuffled(pages), "master_row").join(shuffled(places), "master_row"))
 
 
 def publish_assessment_texts(spark: SparkSession, base_dir: str) -> DataFrame:
