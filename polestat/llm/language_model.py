@@ -76,6 +76,11 @@ class Choices(NamedTuple):
     rows: np.ndarray
 
 
+def whole_rows(table: np.ndarray) -> np.ndarray:
+    """The rows of a table as one item each, which are written to scattered places faster than their members."""
+    return table.view(np.dtype((np.void, table.itemsize * table.shape[1]))).ravel()
+
+
 def places_of(choices: Choices) -> np.ndarray:
     """The place of each chosen member in a table with a row of members for each choice."""
     return np.arange(len(choices.members)) * CLASSES + choices.members
@@ -139,18 +144,20 @@ class Weights:
         rows, source = keys >> 32, keys & 0xFFFFFFFF
         first = np.flatnonzero(np.diff(rows, prepend=-1))
         sizes = np.diff(first, append=len(rows))
-        # Most rows occur once in a step; only the others need sums.
+        # Most rows occur once or twice in a step; only the others need longer sums.
         gradient = error.take(source[first], axis=0)
-        shared = np.flatnonzero(sizes > 1)
+        twice = np.flatnonzero(sizes == 2)
+        whole_rows(gradient)[twice] = whole_rows(gradient.take(twice, axis=0) + error.take(source[first[twice] + 1], axis=0))
+        shared = np.flatnonzero(sizes > 2)
         if len(shared):
             parts = error.take(source[ranges(first[shared], first[shared] + sizes[shared])], axis=0)
-            gradient[shared] = np.add.reduceat(parts, np.cumsum(sizes[shared]) - sizes[shared], axis=0)
+            whole_rows(gradient)[shared] = whole_rows(np.add.reduceat(parts, np.cumsum(sizes[shared]) - sizes[shared], axis=0))
         rows = rows[first]
         seen = self.seen[rows] + np.einsum("ij,ij->i", gradient, gradient)
         self.seen[rows] = seen
         gradient *= (RATE / np.sqrt(seen + np.float32(1e-6)))[:, None]
         gradient += self.values.take(rows, axis=0)
-        self.values[rows] = np.clip(gradient, -LARGEST, LARGEST, out=gradient)
+        whole_rows(self.values)[rows] = whole_rows(np.clip(gradient, -LARGEST, LARGEST, out=gradient))
 
 
 class LanguageModel(NamedTuple):
